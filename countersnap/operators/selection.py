@@ -43,8 +43,13 @@ def earliest_order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
 
 
 def latest_order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
-    """Order for the latest row: instant descending, then tie-break columns, nulls first."""
-    return [F.col(ts).desc()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    """Order for the latest row: instant descending, then tie-break columns descending, nulls last.
+
+    The mirror of :func:`earliest_order`: the earliest row is the smallest
+    ``(instant, tie-break...)`` and the latest the largest, as ``min``/``max`` of a struct
+    would choose.
+    """
+    return [F.col(ts).desc()] + [F.col(c).desc_nulls_last() for c in tiebreak]
 
 
 def pooled_extremes(
