@@ -58,6 +58,32 @@ def pivot_long(
     return long_df.groupBy(*keys).agg(*aggs)
 
 
+def pivot_grouped(
+    df: DataFrame,
+    keys: Sequence[str],
+    sources: Sequence[str],
+    counters: str = "counters",
+    also: Sequence = (),
+) -> DataFrame:
+    """Wide form per group: each source's maximum count over every element of every row.
+
+    The elements are exploded and reduced with conditional maxima in a hash aggregate,
+    which runs in generated code (a row-local lambda per source does not). When ``keys``
+    already identify single rows, or the input is partitioned by a subset of them, this
+    adds no shuffle. Rows sharing a group are pooled, which is the semantics wanted when
+    rows tied on the chosen instant must all count. ``also`` adds further aggregates.
+    """
+    exploded = df.select(*keys, *_source_columns(also), F.explode_outer(counters).alias("__e"))
+    aggs = [
+        F.max(F.when(F.col("__e.source") == F.lit(s), F.col("__e.count"))).alias(s) for s in sources
+    ]
+    return exploded.groupBy(*keys).agg(*aggs, *[a for _, a in also])
+
+
+def _source_columns(also: Sequence) -> list:
+    return [F.col(c) for c, _ in also]
+
+
 def zero_fill(df: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Replace null counters with 0. A real 0 and an absent counter then look alike."""
     return df.withColumns({s: F.coalesce(F.col(s), F.lit(0).cast("bigint")) for s in sources})

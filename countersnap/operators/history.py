@@ -15,33 +15,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countersnap.operators.counters import pivot_grouped
 from countersnap.operators.snapshots import by_client
 
 
-def client_days(snapshots: DataFrame, sources: Sequence[str], zone: str = "UTC") -> DataFrame:
-    """Per ``(client, date)``: ``first`` and ``last`` structs of ``(ingested_at, counters...)``.
+def client_days(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per ``(client, date)``: ``first`` and ``last`` structs of ``(ingested_at, id, counters)``.
 
-    Among snapshots sharing the first instant the smallest counters win, among those
-    sharing the last instant the largest: each struct is always one real snapshot.
+    The earliest snapshot is the smallest struct and the latest the largest, so ties on
+    the instant are broken by partnership id, then counter list, as in the daily report;
+    each struct is always one real snapshot.
     """
-    rows = by_client(snapshots, sources, zone)
-    packed = F.struct("ingested_at", *sources)
+    rows = by_client(snapshots, None, zone)
+    packed = F.struct("ingested_at", "id", "counters")
     return rows.groupBy("client", "date").agg(F.min(packed).alias("first"), F.max(packed).alias("last"))
 
 
-def _unpack(df: DataFrame, which: str, sources: Sequence[str], carried: bool) -> DataFrame:
-    return df.select(
-        "client",
-        "date",
-        F.col(f"{which}.ingested_at").alias("ingested_at"),
-        F.lit(carried).alias("carried"),
-        *[F.col(f"{which}.{s}").alias(s) for s in sources],
-    )
+def _pivot(chosen: DataFrame, sources: Sequence[str], carried: bool) -> DataFrame:
+    wide = pivot_grouped(chosen, ["client", "date", "ingested_at"], sources)
+    return wide.select("client", "date", "ingested_at", F.lit(carried).alias("carried"), *sources)
 
 
 def observed_rows(days: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The opening row of every client and observed day."""
-    return _unpack(days, "first", sources, carried=False)
+    chosen = days.select("client", "date", "first.ingested_at", "first.counters")
+    return _pivot(chosen, sources, carried=False)
 
 
 def carried_rows(days: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -50,10 +48,11 @@ def carried_rows(days: DataFrame, sources: Sequence[str]) -> DataFrame:
     gaps = days.withColumn("__next", nxt).where(
         F.col("__next").isNull() | (F.col("__next") > F.date_add("date", 1))
     )
-    return _unpack(gaps.withColumn("date", F.date_add("date", 1)), "last", sources, carried=True)
+    chosen = gaps.select("client", F.date_add("date", 1).alias("date"), "last.ingested_at", "last.counters")
+    return _pivot(chosen, sources, carried=True)
 
 
 def gap_filled(snapshots: DataFrame, sources: Sequence[str], zone: str = "UTC") -> DataFrame:
     """Every day's report rows at once: observed rows plus one-day carried rows."""
-    days = client_days(snapshots, sources, zone)
+    days = client_days(snapshots, zone)
     return observed_rows(days, sources).unionByName(carried_rows(days, sources))

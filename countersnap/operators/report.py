@@ -23,20 +23,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countersnap.functions.time import instant_bounds
-from countersnap.operators.counters import zero_fill
+from countersnap.operators.counters import pivot_grouped, zero_fill
 from countersnap.operators.selection import earliest_order, latest_order, pick_first
 from countersnap.operators.snapshots import by_client
 from countersnap.schema import report_columns
 
 
+# Snapshots sharing the chosen instant are told apart by partnership id, then counter list.
+TIEBREAK = ("id", "counters")
+
+
+def pivot_chosen(chosen: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Pivot selected snapshots (one per ``client, date``) without a further shuffle.
+
+    The selection left the rows partitioned by client (and date), a subset of the grouping
+    keys, so the grouped pivot reuses that partitioning.
+    """
+    return pivot_grouped(chosen, ["client", "date", "ingested_at"], sources)
+
+
 def opening_counters(clients: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Earliest snapshot per ``(client, date)`` of a pivoted :func:`by_client` frame."""
-    return pick_first(clients, ["client", "date"], earliest_order("ingested_at", sources))
+    """Earliest snapshot per ``(client, date)`` of a raw :func:`by_client` frame, pivoted."""
+    first = pick_first(clients, ["client", "date"], earliest_order("ingested_at", TIEBREAK))
+    return pivot_chosen(first, sources)
 
 
 def closing_counters(clients: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Latest snapshot per ``(client, date)`` of a pivoted :func:`by_client` frame."""
-    return pick_first(clients, ["client", "date"], latest_order("ingested_at", sources))
+    """Latest snapshot per ``(client, date)`` of a raw :func:`by_client` frame, pivoted."""
+    last = pick_first(clients, ["client", "date"], latest_order("ingested_at", TIEBREAK))
+    return pivot_chosen(last, sources)
 
 
 def day_slice(clients: DataFrame, first_day: date, last_day: date, zone: str) -> DataFrame:
@@ -62,8 +77,9 @@ def carry_forward(
     """
     yesterday = as_of - timedelta(days=1)
     two_days = day_slice(clients, yesterday, as_of, zone)
-    last_seen = pick_first(two_days, ["client"], latest_order("ingested_at", sources))
-    return last_seen.where(F.col("date") == F.lit(yesterday)).withColumn("date", F.lit(as_of))
+    last_seen = pick_first(two_days, ["client"], latest_order("ingested_at", TIEBREAK))
+    carried = last_seen.where(F.col("date") == F.lit(yesterday))
+    return pivot_chosen(carried, sources).withColumn("date", F.lit(as_of))
 
 
 def clients_missing(clients: DataFrame, as_of: date, zone: str = "UTC") -> DataFrame:
@@ -91,7 +107,7 @@ def daily_report(
     ordered: bool = True,
 ) -> DataFrame:
     """The daily counter report (opening rows of every day plus ``as_of``'s carried rows)."""
-    clients = by_client(snapshots, sources, zone)
+    clients = by_client(snapshots, None, zone)
     observed = opening_counters(clients, sources)
     carried = carry_forward(clients, sources, as_of, zone)
     report = observed.unionByName(carried).select(*report_columns(sources))
@@ -104,7 +120,7 @@ def next_day_report(
     snapshots: DataFrame, sources: Sequence[str], zone: str = "UTC", ordered: bool = True
 ) -> DataFrame:
     """Each client's latest snapshot of every day, dated the following day; no carry."""
-    clients = by_client(snapshots, sources, zone)
+    clients = by_client(snapshots, None, zone)
     report = (
         closing_counters(clients, sources)
         .withColumn("date", F.date_add(F.col("date"), 1))

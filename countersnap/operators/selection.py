@@ -8,10 +8,9 @@ Two selection semantics occur:
   filter, which Spark plans as a ``WindowGroupLimit`` on both sides of the shuffle: every
   map task forwards at most one row per group, so a hot group (a placeholder name shared
   by thousands of accounts) never lands whole in one task.
-* **pooled** (``pooled_extremes``): rows sharing the chosen instant are merged, taking the
-  maximum of each value column. It is a hash aggregate on ``(keys, instant)`` followed by
-  an aggregate that keeps the smallest and largest instant per group; both aggregate
-  partially before their shuffle, so hot groups are pre-reduced map-side.
+* **pooled** (``pick_first_tied`` then a grouped pivot, or ``extremes`` over per-instant
+  aggregates): rows sharing the chosen instant are merged, taking the maximum of each
+  counter. Both forms reduce each group map-side before their shuffle.
 """
 
 from __future__ import annotations
@@ -52,26 +51,33 @@ def latest_order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
     return [F.col(ts).desc()] + [F.col(c).desc_nulls_last() for c in tiebreak]
 
 
-def pooled_extremes(
-    df: DataFrame,
+def pick_first_tied(df: DataFrame, keys: Sequence[str], ts: str, ascending: bool = True) -> DataFrame:
+    """Keep every row at the smallest (or largest) instant of each group, ties included.
+
+    A ``rank() = 1`` filter, also planned as a ``WindowGroupLimit`` on both sides of the
+    shuffle; only rows tied on the instant survive, so a group's rows are pre-reduced
+    map-side.
+    """
+    order = F.col(ts).asc() if ascending else F.col(ts).desc()
+    window = Window.partitionBy(*keys).orderBy(order)
+    return df.withColumn(_RANK, F.rank().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def extremes(
+    per_instant: DataFrame,
     keys: Sequence[str],
     ts: str,
     values: Sequence[str],
     first: bool = True,
     last: bool = False,
-    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Per group, the value columns at the smallest and/or largest instant, ties pooled.
+    """Per group, the ``values`` of the row with the smallest and/or largest instant.
 
-    Returns ``keys`` plus, for ``first``, ``first_ts`` and ``first_<v>``; for ``last``,
-    ``last_ts`` and ``last_<v>``. ``carry`` columns are kept from the chosen instant too
-    (smallest value among tied rows). Rows with a null instant must be filtered beforehand.
+    ``per_instant`` must have one row per ``(keys, ts)`` (pooled beforehand). Returns
+    ``keys`` plus ``first_ts, first_<v>...`` and/or ``last_ts, last_<v>...``. The choice is a
+    ``min``/``max`` of a struct led by the instant, aggregated partially before the shuffle.
     """
-    pooled_cols = list(values) + list(carry)
-    per_instant = df.groupBy(*keys, ts).agg(
-        *[F.max(v).alias(v) for v in values], *[F.min(c).alias(c) for c in carry]
-    )
-    packed = F.struct(F.col(ts).alias("ts"), *[F.col(c) for c in pooled_cols])
+    packed = F.struct(F.col(ts).alias("ts"), *[F.col(c) for c in values])
     aggs = []
     if first:
         aggs.append(F.min(packed).alias("__first"))
@@ -81,7 +87,7 @@ def pooled_extremes(
     out = [F.col(k) for k in keys]
     for tag in (["first"] if first else []) + (["last"] if last else []):
         out.append(F.col(f"__{tag}.ts").alias(f"{tag}_ts"))
-        out.extend(F.col(f"__{tag}.{c}").alias(f"{tag}_{c}") for c in pooled_cols)
+        out.extend(F.col(f"__{tag}.{c}").alias(f"{tag}_{c}") for c in values)
     return grouped.select(*out)
 
 

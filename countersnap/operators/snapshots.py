@@ -38,13 +38,16 @@ def by_client(
 ) -> DataFrame:
     """Valid snapshots keyed by trade name: ``client, ingested_at, date``.
 
-    With ``sources`` the counter list is pivoted into one column per source right away,
-    so later shuffles carry a few longs instead of the whole list; without, ``counters``
-    is kept as is. The client is the trade name verbatim: no trimming, case or Unicode
+    With ``sources`` each row's counter list is pivoted into one column per source (a
+    row-local expression, for jobs that keep every row); without, the partnership ``id``
+    and the raw ``counters`` are kept, for jobs that select rows first and pivot the few
+    chosen ones. The client is the trade name verbatim: no trimming, case or Unicode
     folding, and the empty name is a client.
     """
     counters = (
-        pivot_columns(F.col("counters"), sources) if sources is not None else [F.col("counters")]
+        pivot_columns(F.col("counters"), sources)
+        if sources is not None
+        else [F.col("id"), F.col("counters")]
     )
     return snapshots.where(has_name_and_instant()).select(
         trade_name().alias("client"),

@@ -1,7 +1,7 @@
 -- Per requested run: stand-in rows for clients seen on as_of - 1 but not on as_of, in the run's zone.
 WITH wide AS (
   SELECT z.zone, clientAccount.tradeName AS client, ingestion_ts AS ingested_at,
-    CAST(timezone(z.zone, ingestion_ts) AS DATE) AS date,
+    CAST(timezone(z.zone, ingestion_ts) AS DATE) AS date, id, counters,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_entries_review_pending' THEN e.count END)) AS accounting_entries_review_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_assets_pending' THEN e.count END)) AS accounting_assets_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'banking_reconcile_pending' THEN e.count END)) AS banking_reconcile_pending,
@@ -20,11 +20,11 @@ WITH wide AS (
 ),
 opening AS (
   SELECT * FROM wide
-  QUALIFY row_number() OVER (PARTITION BY zone, client, date ORDER BY ingested_at ASC, accounting_entries_review_pending ASC NULLS FIRST, accounting_assets_pending ASC NULLS FIRST, banking_reconcile_pending ASC NULLS FIRST, banking_account_sync_error ASC NULLS FIRST, banking_account_sync_pending ASC NULLS FIRST, contact_contact_new ASC NULLS FIRST, contact_pending_review ASC NULLS FIRST, invoicing_expense_pending ASC NULLS FIRST, invoicing_inbox_new ASC NULLS FIRST, invoicing_invoice_pending ASC NULLS FIRST, invoicing_scan_pending ASC NULLS FIRST, invoicing_scan_accountant_consumed ASC NULLS FIRST, invoicing_purchase_count ASC NULLS FIRST) = 1
+  QUALIFY row_number() OVER (PARTITION BY zone, client, date ORDER BY ingested_at ASC, id ASC NULLS FIRST, counters ASC NULLS FIRST) = 1
 ),
 closing AS (
   SELECT * FROM wide
-  QUALIFY row_number() OVER (PARTITION BY zone, client, date ORDER BY ingested_at DESC, accounting_entries_review_pending DESC NULLS LAST, accounting_assets_pending DESC NULLS LAST, banking_reconcile_pending DESC NULLS LAST, banking_account_sync_error DESC NULLS LAST, banking_account_sync_pending DESC NULLS LAST, contact_contact_new DESC NULLS LAST, contact_pending_review DESC NULLS LAST, invoicing_expense_pending DESC NULLS LAST, invoicing_inbox_new DESC NULLS LAST, invoicing_invoice_pending DESC NULLS LAST, invoicing_scan_pending DESC NULLS LAST, invoicing_scan_accountant_consumed DESC NULLS LAST, invoicing_purchase_count DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY zone, client, date ORDER BY ingested_at DESC, id DESC NULLS LAST, counters DESC NULLS LAST) = 1
 ),
 carried AS (
   SELECT c.zone, c.client, c.ingested_at, CAST(c.date + INTERVAL 1 DAY AS DATE) AS date, c.accounting_entries_review_pending, c.accounting_assets_pending, c.banking_reconcile_pending, c.banking_account_sync_error, c.banking_account_sync_pending, c.contact_contact_new, c.contact_pending_review, c.invoicing_expense_pending, c.invoicing_inbox_new, c.invoicing_invoice_pending, c.invoicing_scan_pending, c.invoicing_scan_accountant_consumed, c.invoicing_purchase_count

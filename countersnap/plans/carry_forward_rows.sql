@@ -4,6 +4,8 @@ WITH wide AS (
     clientAccount.tradeName AS client,
     ingestion_ts AS ingested_at,
     CAST(timezone('UTC', ingestion_ts) AS DATE) AS date,
+    id,
+    counters,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_entries_review_pending' THEN e.count END)) AS accounting_entries_review_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_assets_pending' THEN e.count END)) AS accounting_assets_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'banking_reconcile_pending' THEN e.count END)) AS banking_reconcile_pending,
@@ -22,7 +24,7 @@ WITH wide AS (
 ),
 closing_yesterday AS (
   SELECT * FROM wide WHERE date = DATE '2024-03-09'
-  QUALIFY row_number() OVER (PARTITION BY client ORDER BY ingested_at DESC, accounting_entries_review_pending DESC NULLS LAST, accounting_assets_pending DESC NULLS LAST, banking_reconcile_pending DESC NULLS LAST, banking_account_sync_error DESC NULLS LAST, banking_account_sync_pending DESC NULLS LAST, contact_contact_new DESC NULLS LAST, contact_pending_review DESC NULLS LAST, invoicing_expense_pending DESC NULLS LAST, invoicing_inbox_new DESC NULLS LAST, invoicing_invoice_pending DESC NULLS LAST, invoicing_scan_pending DESC NULLS LAST, invoicing_scan_accountant_consumed DESC NULLS LAST, invoicing_purchase_count DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY client ORDER BY ingested_at DESC, id DESC NULLS LAST, counters DESC NULLS LAST) = 1
 )
 SELECT client, ingested_at, DATE '2024-03-10' AS date, accounting_entries_review_pending, accounting_assets_pending, banking_reconcile_pending, banking_account_sync_error, banking_account_sync_pending, contact_contact_new, contact_pending_review, invoicing_expense_pending, invoicing_inbox_new, invoicing_invoice_pending, invoicing_scan_pending, invoicing_scan_accountant_consumed, invoicing_purchase_count FROM closing_yesterday c
 WHERE NOT EXISTS (SELECT 1 FROM wide w WHERE w.client = c.client AND w.date = DATE '2024-03-10')

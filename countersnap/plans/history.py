@@ -93,15 +93,10 @@ def day_over_day_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_backlog_clients(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The accounts with the largest opening inbox backlog each day (ties at the edge kept)."""
-    days = account_days(
-        inputs.snapshots(spark, folder),
-        [INBOX],
-        extra=[trade_name().alias("trade_name")],
-        carry=["trade_name"],
+    days = account_openings(inputs.snapshots(spark, folder), [INBOX], with_name=True)
+    inbox = days.select("date", "account_id", "trade_name", F.col(INBOX).alias("inbox")).where(
+        F.col("inbox").isNotNull()
     )
-    inbox = days.select(
-        "date", "account_id", F.col("open_trade_name").alias("trade_name"), F.col(f"open_{INBOX}").alias("inbox")
-    ).where(F.col("inbox").isNotNull())
     ranked = inbox.withColumn(
         "rank", F.rank().over(Window.partitionBy("date").orderBy(F.col("inbox").desc()))
     )

@@ -1,7 +1,7 @@
 -- Report rows (as_of 2024-03-10, UTC) that differ between rows landed by 2024-03-10 06:00 UTC and all rows.
 WITH b AS (
   WITH w AS (
-    SELECT clientAccount.tradeName AS client, ingestion_ts AS ingested_at, CAST(timezone('UTC', ingestion_ts) AS DATE) AS date, list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_entries_review_pending' THEN e.count END)) AS accounting_entries_review_pending,
+    SELECT clientAccount.tradeName AS client, ingestion_ts AS ingested_at, CAST(timezone('UTC', ingestion_ts) AS DATE) AS date, id, counters, list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_entries_review_pending' THEN e.count END)) AS accounting_entries_review_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_assets_pending' THEN e.count END)) AS accounting_assets_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'banking_reconcile_pending' THEN e.count END)) AS banking_reconcile_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'banking_account_sync_error' THEN e.count END)) AS banking_account_sync_error,
@@ -17,9 +17,9 @@ WITH b AS (
     FROM partner_snapshots
     WHERE clientAccount.tradeName IS NOT NULL AND ingestion_ts IS NOT NULL AND landed_at <= TIMESTAMPTZ '2024-03-10 06:00:00+00'
   ),
-  o AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY client, date ORDER BY ingested_at ASC, accounting_entries_review_pending ASC NULLS FIRST, accounting_assets_pending ASC NULLS FIRST, banking_reconcile_pending ASC NULLS FIRST, banking_account_sync_error ASC NULLS FIRST, banking_account_sync_pending ASC NULLS FIRST, contact_contact_new ASC NULLS FIRST, contact_pending_review ASC NULLS FIRST, invoicing_expense_pending ASC NULLS FIRST, invoicing_inbox_new ASC NULLS FIRST, invoicing_invoice_pending ASC NULLS FIRST, invoicing_scan_pending ASC NULLS FIRST, invoicing_scan_accountant_consumed ASC NULLS FIRST, invoicing_purchase_count ASC NULLS FIRST) = 1),
+  o AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY client, date ORDER BY ingested_at ASC, id ASC NULLS FIRST, counters ASC NULLS FIRST) = 1),
   y AS (SELECT * FROM w WHERE date = DATE '2024-03-09'
-        QUALIFY row_number() OVER (PARTITION BY client ORDER BY ingested_at DESC, accounting_entries_review_pending DESC NULLS LAST, accounting_assets_pending DESC NULLS LAST, banking_reconcile_pending DESC NULLS LAST, banking_account_sync_error DESC NULLS LAST, banking_account_sync_pending DESC NULLS LAST, contact_contact_new DESC NULLS LAST, contact_pending_review DESC NULLS LAST, invoicing_expense_pending DESC NULLS LAST, invoicing_inbox_new DESC NULLS LAST, invoicing_invoice_pending DESC NULLS LAST, invoicing_scan_pending DESC NULLS LAST, invoicing_scan_accountant_consumed DESC NULLS LAST, invoicing_purchase_count DESC NULLS LAST) = 1)
+        QUALIFY row_number() OVER (PARTITION BY client ORDER BY ingested_at DESC, id DESC NULLS LAST, counters DESC NULLS LAST) = 1)
   SELECT client, date, ingested_at FROM o
   UNION ALL
   SELECT client, DATE '2024-03-10', ingested_at FROM y
@@ -27,7 +27,7 @@ WITH b AS (
 ),
 a AS (
   WITH w AS (
-    SELECT clientAccount.tradeName AS client, ingestion_ts AS ingested_at, CAST(timezone('UTC', ingestion_ts) AS DATE) AS date, list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_entries_review_pending' THEN e.count END)) AS accounting_entries_review_pending,
+    SELECT clientAccount.tradeName AS client, ingestion_ts AS ingested_at, CAST(timezone('UTC', ingestion_ts) AS DATE) AS date, id, counters, list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_entries_review_pending' THEN e.count END)) AS accounting_entries_review_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'accounting_assets_pending' THEN e.count END)) AS accounting_assets_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'banking_reconcile_pending' THEN e.count END)) AS banking_reconcile_pending,
     list_max(list_transform(counters, lambda e: CASE WHEN e.source = 'banking_account_sync_error' THEN e.count END)) AS banking_account_sync_error,
@@ -43,9 +43,9 @@ a AS (
     FROM partner_snapshots
     WHERE clientAccount.tradeName IS NOT NULL AND ingestion_ts IS NOT NULL AND TRUE
   ),
-  o AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY client, date ORDER BY ingested_at ASC, accounting_entries_review_pending ASC NULLS FIRST, accounting_assets_pending ASC NULLS FIRST, banking_reconcile_pending ASC NULLS FIRST, banking_account_sync_error ASC NULLS FIRST, banking_account_sync_pending ASC NULLS FIRST, contact_contact_new ASC NULLS FIRST, contact_pending_review ASC NULLS FIRST, invoicing_expense_pending ASC NULLS FIRST, invoicing_inbox_new ASC NULLS FIRST, invoicing_invoice_pending ASC NULLS FIRST, invoicing_scan_pending ASC NULLS FIRST, invoicing_scan_accountant_consumed ASC NULLS FIRST, invoicing_purchase_count ASC NULLS FIRST) = 1),
+  o AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY client, date ORDER BY ingested_at ASC, id ASC NULLS FIRST, counters ASC NULLS FIRST) = 1),
   y AS (SELECT * FROM w WHERE date = DATE '2024-03-09'
-        QUALIFY row_number() OVER (PARTITION BY client ORDER BY ingested_at DESC, accounting_entries_review_pending DESC NULLS LAST, accounting_assets_pending DESC NULLS LAST, banking_reconcile_pending DESC NULLS LAST, banking_account_sync_error DESC NULLS LAST, banking_account_sync_pending DESC NULLS LAST, contact_contact_new DESC NULLS LAST, contact_pending_review DESC NULLS LAST, invoicing_expense_pending DESC NULLS LAST, invoicing_inbox_new DESC NULLS LAST, invoicing_invoice_pending DESC NULLS LAST, invoicing_scan_pending DESC NULLS LAST, invoicing_scan_accountant_consumed DESC NULLS LAST, invoicing_purchase_count DESC NULLS LAST) = 1)
+        QUALIFY row_number() OVER (PARTITION BY client ORDER BY ingested_at DESC, id DESC NULLS LAST, counters DESC NULLS LAST) = 1)
   SELECT client, date, ingested_at FROM o
   UNION ALL
   SELECT client, DATE '2024-03-10', ingested_at FROM y

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from countersnap.functions.counters import pivot_columns
 from countersnap.operators.snapshots import by_client
 from countersnap.schema import SNAPSHOT_SCHEMA, report_columns
 from countersnap.sinks.publish import publish, read_published, stage
@@ -165,14 +166,13 @@ def daily_opening_stream(
     stop_after_batches: int | None = None,
 ) -> None:
     """Each client's opening counters per day; a late earlier snapshot replaces the opening."""
-    rows = by_client(file_stream(spark, source, SNAPSHOT_SCHEMA, files_per_batch), sources, zone)
+    rows = by_client(file_stream(spark, source, SNAPSHOT_SCHEMA, files_per_batch), None, zone)
     opening = rows.groupBy("client", "date").agg(
-        F.min(F.struct("ingested_at", *sources)).alias("s")
+        F.min(F.struct("ingested_at", "id", "counters")).alias("s")
     )
-    report = opening.select("client", "s.ingested_at", "date", *[F.col(f"s.{c}") for c in sources]).select(
-        *report_columns(sources)
-    )
-    run(report, publisher(root), checkpoint, "complete", stop_after_batches)
+    chosen = opening.select("client", "date", "s.ingested_at", "s.counters")
+    wide = chosen.select("client", "ingested_at", "date", *pivot_columns(F.col("counters"), sources))
+    run(wide.select(*report_columns(sources)), publisher(root), checkpoint, "complete", stop_after_batches)
 
 
 def published(spark: SparkSession, root: str) -> DataFrame:

@@ -150,9 +150,11 @@ def test_duplicated_input_changes_nothing(spark):
 
 
 def test_timestamp_ties_resolve_to_one_real_snapshot(spark):
-    rows = HISTORY + [("juliet", ts(10, 6), c((A, 2))), ("juliet", ts(10, 6), c((A, 1)))]
+    # Two partnerships with one name in one batch tie on the instant; the smaller
+    # partnership id (the first of the two rows here) wins, with all its counters.
+    rows = HISTORY + [("juliet", ts(10, 6), c((A, 2), (B, 5))), ("juliet", ts(10, 6), c((A, 1)))]
     juliet = [r for r in table(daily_report(snapshots(spark, rows), SOURCES, date(2024, 3, 10))) if r[0] == "juliet"]
-    assert juliet == [("juliet", ts(10, 6), date(2024, 3, 10), 1, None)]
+    assert juliet == [("juliet", ts(10, 6), date(2024, 3, 10), 2, 5)]
 
 
 def test_empty_input_keeps_the_schema(spark):
