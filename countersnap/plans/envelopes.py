@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countersnap.functions.envelopes import json_kind, partnerships
 from countersnap.functions.time import utc_date
-from countersnap.operators.ingest import accepted_batches, classify, stamped_rows
+from countersnap.operators.ingest import batch_keys, classify, stamped_rows
 from countersnap.plans import inputs
 from countersnap.session import run_folder, shared_root
 from countersnap.sinks import files, landing
@@ -77,31 +77,36 @@ def envelope_counter_type_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_batches(
-    spark: SparkSession, classified: DataFrame, root: str, max_batches: int | None = None
+    spark: SparkSession, envelopes: DataFrame, root: str, max_batches: int | None = None
 ) -> DataFrame:
-    """Accepted batches not landed yet, pinned by a checkpoint so later writes cannot change it.
+    """Saved responses not processed yet, pinned by a checkpoint so later writes cannot change it.
 
-    Batches whose files a stopped run committed without recording them are entered in the
-    ledger here and left out.
+    Responses in the ledger (landed, or rejected earlier) are dropped by id before any body
+    is parsed. Responses whose files a stopped run committed without recording them are
+    found in the landing table (reading only their days' partitions), entered in the ledger
+    and left out. ``max_batches`` keeps the oldest fetches only.
     """
     shared_root(spark)
     recorded = landing.read_ledger(spark, root).select("response_id")
-    pending = accepted_batches(classified).join(recorded, "response_id", "left_anti")
+    candidates = envelopes.join(recorded, "response_id", "left_anti")
     if files.has_data(spark, root):
-        committed = landing.landed_counts(spark, root, pending).checkpoint(eager=True)
+        committed = landing.landed_counts(spark, root, batch_keys(candidates)).checkpoint(eager=True)
         if not committed.isEmpty():
             landing.record(spark, root, committed, landing.new_run_id())
-            pending = pending.join(committed.select("response_id"), "response_id", "left_anti")
+            candidates = candidates.join(committed.select("response_id"), "response_id", "left_anti")
     if max_batches is not None:
-        pending = pending.orderBy("fetched_at", "response_id").limit(max_batches)
-    return pending.checkpoint(eager=True)
+        candidates = candidates.orderBy("fetched_at", "response_id").limit(max_batches)
+    return candidates.checkpoint(eager=True)
 
 
-def land_batches(spark: SparkSession, classified: DataFrame, batches: DataFrame, root: str) -> DataFrame:
-    """Append the rows of ``batches`` and return ``response_id, records`` as found in the table."""
-    rows = stamped_rows(classified.join(batches.select("response_id"), "response_id", "left_semi"))
-    landing.append_rows(rows, root)
-    return landing.landed_counts(spark, root, batches).checkpoint(eager=True)
+def land_batches(spark: SparkSession, pending: DataFrame, root: str) -> DataFrame:
+    """Parse, stamp and append the pending responses; returns ``response_id, records`` landed.
+
+    Bodies are parsed once, inside the write. The counts are read back from the landing
+    table, so they report what is actually there.
+    """
+    landing.append_rows(stamped_rows(classify(pending)), root)
+    return landing.landed_counts(spark, root, batch_keys(pending))
 
 
 def ingest(
@@ -113,12 +118,16 @@ def ingest(
     """Land every accepted response not landed yet; returns ``response_id, records`` landed now.
 
     ``max_batches`` bounds one run (oldest fetches first), for catching up a backlog in
-    steps. A run stopped at any point is completed by running it again.
+    steps. Rejected responses are entered in the ledger with 0 records, so later runs skip
+    them without parsing them again. A run stopped at any point is completed by running it
+    again.
     """
-    classified = classify(envelopes)
-    batches = pending_batches(spark, classified, root, max_batches)
-    counts = land_batches(spark, classified, batches, root)
-    landing.record(spark, root, counts, landing.new_run_id())
+    pending = pending_batches(spark, envelopes, root, max_batches)
+    counts = land_batches(spark, pending, root).checkpoint(eager=True)
+    processed = pending.select("response_id").join(counts, "response_id", "left").select(
+        "response_id", F.coalesce("records", F.lit(0)).alias("records")
+    )
+    landing.record(spark, root, processed, landing.new_run_id())
     return counts
 
 
@@ -137,7 +146,7 @@ def batch_record_report(spark: SparkSession, root: str) -> DataFrame:
 def ingest_resume_after_stop(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Recovery drill: an ingest stopped part way is run again, and every batch lands once.
 
-    1. A bounded run lands the oldest third of the accepted batches, then stops.
+    1. A bounded run processes the oldest third of the responses, then stops.
     2. A run commits the files of the next third and stops before entering them in the
        ledger (the worst moment to stop).
     3. A normal run completes the backlog; it finds the committed-but-unrecorded batches in
@@ -147,10 +156,8 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str, root: str | None
     """
     root = root or run_folder(spark, "landing")
     envelopes = inputs.envelopes(spark, folder)
-    accepted = accepted_batches(classify(envelopes)).count()
-    step = max(1, accepted // 3)
+    step = max(1, envelopes.count() // 3)
     ingest(spark, envelopes, root, max_batches=step)
-    classified = classify(envelopes)
-    land_batches(spark, classified, pending_batches(spark, classified, root, step), root)
+    land_batches(spark, pending_batches(spark, envelopes, root, step), root)
     ingest(spark, envelopes, root)
     return landing.read_landing(spark, root)
