@@ -28,8 +28,18 @@ def wall_clock(ts: Column, zone: str | Column = UTC) -> Column:
     return F.convert_timezone(None, _zone(zone), ts.cast("timestamp_ntz"))
 
 
+UTC_NAMES = ("UTC", "Etc/UTC", "Z", "+00:00")
+MICROS_PER_DAY = 86_400_000_000
+
+
 def zoned_date(ts: Column, zone: str | Column = UTC) -> Column:
-    """Calendar date of instant ``ts`` in ``zone``."""
+    """Calendar date of instant ``ts`` in ``zone``.
+
+    For UTC the date is whole days since the epoch, plain arithmetic on the stored
+    microseconds; other zones go through their wall clock.
+    """
+    if isinstance(zone, str) and zone in UTC_NAMES:
+        return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
     return F.to_date(wall_clock(ts, zone))
 
 

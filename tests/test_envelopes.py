@@ -134,9 +134,17 @@ def test_field_drift_matches_python(spark, request, which):
 
 
 def _count(x):
-    if isinstance(x, bool) or not isinstance(x, (int, Decimal)):
-        return None
-    return int(x)
+    """A count as landed: whole part of a number or of numeric text; booleans as 1 or 0."""
+    if isinstance(x, bool):
+        return int(x)
+    if isinstance(x, (int, Decimal)):
+        return int(x)
+    if isinstance(x, str):
+        try:
+            return int(Decimal(x.strip()))
+        except ArithmeticError:
+            return None
+    return None
 
 
 def _landed(folder):
