@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +57,10 @@ def file_stream(
     return reader.parquet(source)
 
 
+class RunStopped(Exception):
+    """Raised inside a micro-batch to end a bounded run before that batch does any work."""
+
+
 def run(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -65,21 +70,30 @@ def run(
 ) -> None:
     """Run ``handle`` on every micro-batch until all available input is processed.
 
-    With ``stop_after_batches`` the run stops once that many micro-batches committed.
+    With ``stop_after_batches`` the run ends once that many micro-batches completed: the
+    next one stops before doing anything, so its input is planned in the checkpoint but
+    not committed, and the next run processes it again (as after a crash).
     """
+    completed = [0]
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        if stop_after_batches is not None and completed[0] >= stop_after_batches:
+            raise RunStopped(f"bounded run ends before micro-batch {batch_id}")
+        handle(batch, batch_id)
+        completed[0] += 1
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(guarded)
         .option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
         .trigger(availableNow=True)
         .start()
     )
-    if stop_after_batches is None:
+    try:
         query.awaitTermination()
-        return
-    while query.isActive and len(query.recentProgress) < stop_after_batches:
-        query.awaitTermination(0.2)
-    query.stop()
+    except StreamingQueryException as error:
+        if stop_after_batches is None or "RunStopped" not in str(error):
+            raise
 
 
 def publisher(root: str) -> Callable[[DataFrame, int], None]:
