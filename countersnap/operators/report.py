@@ -101,16 +101,34 @@ def clients_missing(clients: DataFrame, as_of: date, zone: str = "UTC") -> DataF
 def daily_report(
     snapshots: DataFrame,
     sources: Sequence[str],
-    as_of: date,
+    as_of: date | None = None,
     zone: str = "UTC",
     null_to_zero: bool = False,
     ordered: bool = True,
+    keep: str = "earliest",
+    shift_days: int = 0,
+    carry: bool = True,
 ) -> DataFrame:
-    """The daily counter report (opening rows of every day plus ``as_of``'s carried rows)."""
+    """The daily counter report.
+
+    Defaults give the report as run every day: each client's earliest snapshot of every
+    day, plus ``as_of``'s carried rows. ``keep="latest"`` reports each day's last snapshot
+    instead, ``shift_days`` moves every row's date (1 dates a day's closing values on the
+    next day), and ``carry=False`` leaves gaps empty; ``keep="latest", shift_days=1,
+    carry=False`` is the documented next-day variant.
+    """
+    if keep not in ("earliest", "latest"):
+        raise ValueError("keep must be 'earliest' or 'latest'")
     clients = by_client(snapshots, None, zone)
-    observed = opening_counters(clients, sources)
-    carried = carry_forward(clients, sources, as_of, zone)
-    report = observed.unionByName(carried).select(*report_columns(sources))
+    pick = opening_counters if keep == "earliest" else closing_counters
+    report = pick(clients, sources)
+    if shift_days:
+        report = report.withColumn("date", F.date_add(F.col("date"), shift_days))
+    report = report.select(*report_columns(sources))
+    if carry:
+        if as_of is None:
+            raise ValueError("the carried rows need as_of")
+        report = report.unionByName(carry_forward(clients, sources, as_of, zone).select(*report_columns(sources)))
     if null_to_zero:
         report = zero_fill(report, sources)
     return report.orderBy("date", "client") if ordered else report
@@ -120,13 +138,7 @@ def next_day_report(
     snapshots: DataFrame, sources: Sequence[str], zone: str = "UTC", ordered: bool = True
 ) -> DataFrame:
     """Each client's latest snapshot of every day, dated the following day; no carry."""
-    clients = by_client(snapshots, None, zone)
-    report = (
-        closing_counters(clients, sources)
-        .withColumn("date", F.date_add(F.col("date"), 1))
-        .select(*report_columns(sources))
-    )
-    return report.orderBy("date", "client") if ordered else report
+    return daily_report(snapshots, sources, None, zone, ordered=ordered, keep="latest", shift_days=1, carry=False)
 
 
 def with_carry_flag(df: DataFrame, carried: bool | Column) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countersnap.operators.components import connected_components
@@ -99,4 +99,24 @@ def client_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-__all__ = ["client_identity_components", "trade_name_collisions", "trade_name_variants"]
+def account_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that used more than one trade name, with when each name was seen.
+
+    The name-keyed report splits such an account into one client per name; this lists, per
+    account and name, its first and last instant and number of rows (duplicates included).
+    """
+    rows = inputs.snapshots(spark, folder).where(
+        F.col("clientAccount.id").isNotNull() & F.col("clientAccount.tradeName").isNotNull()
+    )
+    per_name = rows.groupBy(
+        F.col("clientAccount.id").alias("account_id"), F.col("clientAccount.tradeName").alias("trade_name")
+    ).agg(
+        F.min("ingestion_ts").alias("first_seen"),
+        F.max("ingestion_ts").alias("last_seen"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+    names = per_name.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("account_id")).cast("int"))
+    return names.where(F.col("names") >= 2)
+
+
+__all__ = ["account_renames", "client_identity_components", "trade_name_collisions", "trade_name_variants"]

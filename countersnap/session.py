@@ -20,17 +20,36 @@ SESSION_DEFAULTS = {
 }
 
 
+def object_store_settings(endpoint: str, region: str | None = None, path_style: bool = True) -> dict[str, str]:
+    """Hadoop S3A settings for an S3-compatible store, so ``s3a://bucket/key`` URIs are read
+    and written by the executors directly (credentials come from the usual providers)."""
+    conf = {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+    }
+    if region:
+        conf["spark.hadoop.fs.s3a.endpoint.region"] = region
+    return conf
+
+
 def build_session(
     app_name: str = "countersnap",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    object_store: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with the package defaults. On a cluster, leave ``master`` unset."""
+    """Return a session with the package defaults. On a cluster, leave ``master`` unset.
+
+    ``object_store`` takes :func:`object_store_settings` arguments (``endpoint``,
+    ``region``, ``path_style``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
+    if object_store:
+        conf.update(object_store_settings(**object_store))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
