@@ -116,17 +116,8 @@ def late_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     The report for UTC day ``d`` runs at 06:00 UTC on ``d + 1``.
     """
     snaps = inputs.snapshots(spark, folder).where(F.col("ingestion_ts").isNotNull())
-    deadline = F.to_utc_timestamp(
-        F.make_timestamp_ntz(
-            F.year(F.date_add(utc_date(F.col("ingestion_ts")), 1)),
-            F.month(F.date_add(utc_date(F.col("ingestion_ts")), 1)),
-            F.dayofmonth(F.date_add(utc_date(F.col("ingestion_ts")), 1)),
-            F.lit(SCHEDULED_REPORT_HOUR_UTC),
-            F.lit(0),
-            F.lit(0),
-        ),
-        "UTC",
-    )
+    next_day = F.unix_date(utc_date(F.col("ingestion_ts"))).cast("bigint") + 1
+    deadline = F.timestamp_seconds(next_day * 86_400 + SCHEDULED_REPORT_HOUR_UTC * 3_600)
     per_key = snaps.groupBy("landing_key").agg(
         F.min("ingestion_ts").alias("ingestion_ts"),
         F.max("landed_at").alias("landed_at"),
