@@ -161,3 +161,27 @@ def test_streams_equal_their_batch_versions(spark, snaps, small, tmp_path):
     assert latest == {r["account_id"]: r["ingested_at"] for r in history.latest_state_per_client(spark, small).collect()}
     counts = {r["landing_key"]: r["records"] for r in jobs.published(spark, outs["counts"][0]).collect()}
     assert counts == {r["landing_key"]: r["records"] for r in timeline.batch_record_counts(spark, small).collect()}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_incremental_daily_opening_equals_full_recomputation(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    incremental = maintenance.incremental_daily_opening(spark, folder, root=str(tmp_path / "daily"), runs=3)
+    full = report.daily_opening_counters(spark, folder)
+    assert Counter(map(_h, incremental.collect())) == Counter(map(_h, full.select(*incremental.columns).collect()))
+
+
+def test_refresh_reads_only_the_days_it_replaces(spark, small, tmp_path):
+    from datetime import date
+
+    from countersnap.sinks import daily_table
+
+    history = str(tmp_path / "history")
+    maintenance.write_by_day(spark.read.parquet(f"{small}/partner_snapshots.parquet"), history)
+    rows = maintenance.read_by_day(spark, history).where(F.col("ingest_day").isin([date(2024, 3, 10), date(2024, 3, 11)]))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [ingest_day" in plan and "IN (" in plan
+    table = str(tmp_path / "table")
+    names = report.inputs.sources(spark, small)
+    daily_table.refresh(spark, maintenance.read_by_day(spark, history), table, [date(2024, 3, 10)], names)
+    assert [p.name for p in (tmp_path / "table").iterdir() if p.name.startswith("date=")] == ["date=2024-03-10"]
