@@ -9,7 +9,7 @@ day's closing counters standing in for clients not yet seen today.
 
 Layout:
 
-- ``sources``   readers for snapshot tables, saved API responses and the reference tables
+- ``sources``   readers for snapshot tables, saved API responses and the lookup tables
 - ``functions`` column expressions (counter pivot, zoned calendar days, JSON typing)
 - ``operators`` ``DataFrame -> DataFrame`` building blocks (selection, pivot, carry-forward)
 - ``sinks``     writers: landing appends, compaction with staged publish, CSV and display exports

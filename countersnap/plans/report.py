@@ -1,7 +1,7 @@
 """Report jobs: the daily counter report, its parts and its documented variants.
 
 Each job is a function of ``(spark, folder)`` where ``folder`` holds the dataset's tables,
-plus keyword parameters. ``as_of`` defaults to 2024-03-10, the reference run date of the
+plus keyword parameters. ``as_of`` defaults to 2024-03-10, a run date inside the
 bundled history; a scheduled deployment passes today's date in the report zone.
 """
 

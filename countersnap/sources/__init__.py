@@ -1,4 +1,4 @@
-"""Readers: snapshot history, saved API responses and the small reference tables."""
+"""Readers: snapshot history, saved API responses and the small lookup tables."""
 
 from countersnap.sources.tables import (
     read_counter_sources,
