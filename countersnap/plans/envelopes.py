@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersnap.functions.envelopes import json_kind, partnerships
-from countersnap.functions.time import utc_date
+from countersnap.functions.time import MADRID, day_key, utc_date
 from countersnap.operators.ingest import batch_keys, classify, stamped_rows
 from countersnap.plans import inputs
 from countersnap.session import run_folder, shared_root
@@ -79,18 +79,22 @@ def envelope_counter_type_drift(spark: SparkSession, folder: str) -> DataFrame:
 def pending_batches(
     spark: SparkSession, envelopes: DataFrame, root: str, max_batches: int | None = None
 ) -> DataFrame:
-    """Saved responses not processed yet, pinned by a checkpoint so later writes cannot change it.
+    """Keys (``response_id, fetched_at, ingest_day``) of responses not processed yet.
 
-    Responses in the ledger (landed, or rejected earlier) are dropped by id before any body
-    is parsed. Responses whose files a stopped run committed without recording them are
-    found in the landing table (reading only their days' partitions), entered in the ledger
-    and left out. ``max_batches`` keeps the oldest fetches only.
+    Responses in the ledger (landed, or rejected earlier) are dropped by id, reading no
+    body. Responses whose files a stopped run committed without recording them are found
+    in the landing table (reading only their days' partitions), entered in the ledger and
+    left out. ``max_batches`` keeps the oldest fetches only. The keys are checkpointed, so
+    the writes that follow cannot change which responses this run processes.
     """
     shared_root(spark)
     recorded = landing.read_ledger(spark, root).select("response_id")
-    candidates = envelopes.join(recorded, "response_id", "left_anti")
+    keys = envelopes.select(
+        "response_id", "fetched_at", day_key(F.col("fetched_at"), MADRID).alias("ingest_day")
+    )
+    candidates = keys.join(recorded, "response_id", "left_anti")
     if files.has_data(spark, root):
-        committed = landing.landed_counts(spark, root, batch_keys(candidates)).checkpoint(eager=True)
+        committed = landing.landed_counts(spark, root, candidates).checkpoint(eager=True)
         if not committed.isEmpty():
             landing.record(spark, root, committed, landing.new_run_id())
             candidates = candidates.join(committed.select("response_id"), "response_id", "left_anti")
@@ -99,14 +103,15 @@ def pending_batches(
     return candidates.checkpoint(eager=True)
 
 
-def land_batches(spark: SparkSession, pending: DataFrame, root: str) -> DataFrame:
+def land_batches(spark: SparkSession, envelopes: DataFrame, pending: DataFrame, root: str) -> DataFrame:
     """Parse, stamp and append the pending responses; returns ``response_id, records`` landed.
 
-    Bodies are parsed once, inside the write. The counts are read back from the landing
-    table, so they report what is actually there.
+    Bodies are read for the pending responses only and parsed once, inside the write. The
+    counts are read back from the landing table, so they report what is actually there.
     """
-    landing.append_rows(stamped_rows(classify(pending)), root)
-    return landing.landed_counts(spark, root, batch_keys(pending))
+    chosen = envelopes.join(pending.select("response_id"), "response_id", "left_semi")
+    landing.append_rows(stamped_rows(classify(chosen)), root)
+    return landing.landed_counts(spark, root, pending)
 
 
 def ingest(
@@ -123,7 +128,7 @@ def ingest(
     again.
     """
     pending = pending_batches(spark, envelopes, root, max_batches)
-    counts = land_batches(spark, pending, root).checkpoint(eager=True)
+    counts = land_batches(spark, envelopes, pending, root).checkpoint(eager=True)
     processed = pending.select("response_id").join(counts, "response_id", "left").select(
         "response_id", F.coalesce("records", F.lit(0)).alias("records")
     )
@@ -158,6 +163,6 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str, root: str | None
     envelopes = inputs.envelopes(spark, folder)
     step = max(1, envelopes.count() // 3)
     ingest(spark, envelopes, root, max_batches=step)
-    land_batches(spark, pending_batches(spark, envelopes, root, step), root)
+    land_batches(spark, envelopes, pending_batches(spark, envelopes, root, step), root)
     ingest(spark, envelopes, root)
     return landing.read_landing(spark, root)
