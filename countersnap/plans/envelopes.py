@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countersnap.functions.envelopes import json_kind, partnerships
 from countersnap.functions.time import MADRID, day_key, utc_date
-from countersnap.operators.ingest import batch_keys, classify, stamped_rows
+from countersnap.operators.ingest import classify, stamped_rows
 from countersnap.plans import inputs
 from countersnap.session import run_folder, shared_root
 from countersnap.sinks import files, landing

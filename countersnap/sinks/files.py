@@ -59,9 +59,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
 
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
