@@ -11,7 +11,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from countersnap.operators.counters import pivot_long, unnest_counters
+from countersnap.operators.counters import pivot_array, pivot_grouped, pivot_long, unnest_counters
 from countersnap.operators.report import clients_missing, daily_report, next_day_report
 from countersnap.operators.snapshots import by_client
 from countersnap.schema import REPORTED_SOURCES, SNAPSHOT_SCHEMA
@@ -186,3 +186,13 @@ def test_join_free_carry_equals_anti_join(spark):
 def test_client_and_date_are_a_key(spark, as_of):
     report = daily_report(snapshots(spark), SOURCES, as_of)
     assert report.count() == report.select("client", "date").distinct().count()
+
+
+def test_row_local_pivot_equals_grouped_pivot_on_single_rows(spark):
+    rows = by_client(snapshots(spark), None)
+    key = ["client", "ingested_at", "date", "id"]
+    local = pivot_array(rows, SOURCES, keep=key)
+    grouped = pivot_grouped(rows, key, SOURCES)
+    assert sorted(map(tuple, local.select(*key, *SOURCES).collect()), key=repr) == sorted(
+        map(tuple, grouped.select(*key, *SOURCES).collect()), key=repr
+    )
