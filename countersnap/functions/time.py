@@ -44,6 +44,7 @@ def zoned_date(ts: Column, zone: str | Column = UTC) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
+    """Calendar date of instant ``ts`` in UTC."""
     return zoned_date(ts, UTC)
 
 

@@ -46,6 +46,7 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger of processed responses (empty before the first run)."""
     path = ledger_path(root)
     if not files.has_data(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)

@@ -48,6 +48,7 @@ def state_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
+    """The published current state (empty, with the state schema, before the first merge)."""
     version = current_version(spark, root)
     if version is None:
         return spark.createDataFrame([], STATE_SCHEMA)

@@ -77,10 +77,12 @@ def read_envelopes(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def read_counter_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The counter vocabulary table (source, position, area, label, introduced_on)."""
     return read_table(spark, folder, "counter_sources")
 
 
 def read_report_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The requested report runs (as_of, zone, null_to_zero, ...)."""
     return read_table(spark, folder, "report_runs")
 
 

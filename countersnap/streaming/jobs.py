@@ -46,6 +46,7 @@ ENVELOPE_SCHEMA = T.StructType(
 def file_stream(
     spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
+    """A folder of Parquet files (any depth) as a stream; old files are never skipped for age."""
     reader = (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
@@ -190,4 +191,5 @@ def daily_opening_stream(
 
 
 def published(spark: SparkSession, root: str) -> DataFrame:
+    """The last complete result published by a stream's micro-batches."""
     return read_published(spark, root)
