@@ -58,12 +58,17 @@ def batch_timeline(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def schedule_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Calendar days (UTC) inside the history with no batch at all, with the run they belong to."""
+def schedule_gaps(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Calendar days inside the history with no batch at all, with the run they belong to.
+
+    Days are taken in ``zone``. The fetch schedule follows Madrid days, whose first fetch
+    falls on the previous UTC day, so a Madrid day without fetches can leave no gap in UTC
+    days; ``zone="Europe/Madrid"`` finds such days.
+    """
     days = (
         inputs.snapshots(spark, folder)
         .where(F.col("ingestion_ts").isNotNull())
-        .select(utc_date(F.col("ingestion_ts")).alias("day"))
+        .select(zoned_date(F.col("ingestion_ts"), zone).alias("day"))
         .distinct()
     )
     # One row per calendar day of the history: a bounded, tiny input for a global order.

@@ -185,3 +185,13 @@ def test_refresh_reads_only_the_days_it_replaces(spark, small, tmp_path):
     names = report.inputs.sources(spark, small)
     daily_table.refresh(spark, maintenance.read_by_day(spark, history), table, [date(2024, 3, 10)], names)
     assert [p.name for p in (tmp_path / "table").iterdir() if p.name.startswith("date=")] == ["date=2024-03-10"]
+
+
+def test_schedule_gaps_in_madrid_days(spark, small):
+    from countersnap.plans import timeline
+
+    gaps = timeline.schedule_gaps(spark, small, zone="Europe/Madrid").collect()
+    utc = timeline.schedule_gaps(spark, small).collect()
+    assert len(gaps) >= len(utc)
+    for r in gaps:
+        assert r["gap_start"] <= r["date"] and r["gap_days"] >= 1
