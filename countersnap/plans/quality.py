@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersnap.functions.time import utc_date
 from countersnap.operators.selection import broadcast_if_small
 from countersnap.plans import inputs
 from countersnap.schema import SNAPSHOT_COLUMNS
@@ -141,7 +142,35 @@ def negative_or_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_introduction_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Known counter sources reported before the day they were introduced.
+
+    A report of a source earlier than its ``introduced_on`` date (UTC day of the snapshot)
+    points at a misnamed or mislabelled counter. One row per source with such elements:
+    how many, in how many rows, and the first and last offending instants.
+    """
+    snaps = inputs.snapshots(spark, folder).where(F.col("ingestion_ts").isNotNull())
+    catalog = read_counter_sources(spark, folder).select("source", "introduced_on")
+    rows = snaps.select(
+        utc_date(F.col("ingestion_ts")).alias("date"),
+        "ingestion_ts",
+        "counters",
+        F.monotonically_increasing_id().alias("__row"),
+    )
+    elements = rows.select("date", "ingestion_ts", "__row", F.explode("counters").alias("e")).select(
+        "date", "ingestion_ts", "__row", F.col("e.source").alias("source")
+    )
+    early = elements.join(broadcast_if_small(catalog), "source").where(F.col("date") < F.col("introduced_on"))
+    return early.groupBy("source", "introduced_on").agg(
+        F.count(F.lit(1)).alias("elements"),
+        F.countDistinct("__row").alias("snapshots"),
+        F.min("ingestion_ts").alias("first_seen"),
+        F.max("ingestion_ts").alias("last_seen"),
+    )
+
+
 __all__ = [
+    "source_introduction_check",
     "deduplicated_history",
     "exact_duplicate_rows",
     "invalid_snapshot_quarantine",
