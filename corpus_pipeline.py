@@ -35,9 +35,10 @@ def hide_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources by weight: the pieces of documents in the order of the mixture's slots."""
-    mixed = mixing.mix(docs, mixing.cyclic_weights(docs)).where("words > 0")
-    return mixed.select(*docs.columns, "slot", "first_word", "words")
+    """Mix the sources by weight: a row each time a document is taken, with its slot in the
+    mixture and the number of its words that count."""
+    mixed = mixing.mix(docs, mixing.cyclic_weights(docs), cut=False).where("words > 0")
+    return mixed.select(*docs.columns, "slot", "words")
 
 
 STAGES = [

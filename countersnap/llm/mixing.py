@@ -96,8 +96,10 @@ def mix(
     block_words: int = BLOCK_WORDS,
     source: str = "source",
     text: str = "text",
+    cut: bool = True,
 ) -> DataFrame:
-    """The mixture: one row for each piece of a document inside one block.
+    """The mixture: one row for each piece of a document inside one block. Without ``cut``, a
+    document is one piece each time it is taken, in the slot of its first block.
 
     ``weights`` has one row (source, weight) per source. All columns of ``docs`` are kept,
     but for columns of the same names as the added ones, which are replaced: ``mix_row``
@@ -146,21 +148,21 @@ def mix(
     passes = F.when(
         taken, F.sequence(F.lit(0), F.floor((F.col("quota") - F.col("mix_start") - 1) / F.col("source_size")))
     )
+    first_block = F.floor(F.col("start") / block_words)
     pieces = (
         laid.withColumn("pass", F.explode_outer(passes))
         .withColumn("start", F.col("pass") * F.col("source_size") + F.col("mix_start"))
         .withColumn("end", F.least(F.col("start") + F.col("mix_size"), F.col("quota")))
         .withColumn(
             "block",
-            F.explode_outer(
-                F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words))
-            ),
+            F.explode_outer(F.sequence(first_block, F.floor((F.col("end") - 1) / block_words)))
+            if cut else first_block,
         )
         .withColumn("first_word", F.greatest(F.col("start"), F.col("block") * block_words) - F.col("start"))
         .withColumn(
             "words",
             F.coalesce(
-                F.least(F.col("end"), (F.col("block") + 1) * block_words)
+                (F.least(F.col("end"), (F.col("block") + 1) * block_words) if cut else F.col("end"))
                 - F.col("start") - F.col("first_word"),
                 F.lit(0),
             ),
