@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countersnap.llm.common import WORD, free_name, running_totals, table
+from countersnap.llm.common import WORD, free_name, running_totals, table, written
 
 GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 1024
 MAX_PASSES = 3
-ROWS_PER_BLOCK = 10_000
+ROWS_PER_BLOCK = 1000
 CELLS = 1024
 
 
@@ -123,8 +123,9 @@ def mix(
         F.col(source).alias("mix_source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("mix_size"),
     )
-    totals = narrow.groupBy("mix_source").agg(
-        F.sum("mix_size").alias("mix_size"), F.count("*").alias("rows")
+    totals = written(
+        narrow.groupBy("mix_source").agg(F.sum("mix_size").alias("mix_size"), F.count("*").alias("rows")),
+        "source-sizes",
     )
     total = totals.agg(F.sum("mix_size"), F.max("rows")).first()
     words, most_rows = total[0] or 0, total[1] or 0
