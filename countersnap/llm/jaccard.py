@@ -1,16 +1,16 @@
 """Link documents whose sets of word shingles are nearly equal, exactly and without all pairs.
 
-The sets are matched through a matrix of token groups. Its candidates come from signatures:
-hash values of a set are cut into so many ranges that two sets that link must agree in all of
-the tokens of at least one range. A passage that many unrelated texts share does not make them
-candidates, since each range also holds tokens of the rest of the text.
-
-1. Sets that share a signature are compared with one of its sets, a star for each signature.
-   The links found gather copies into groups.
-2. Large groups are cut into parts of about ``GROUP_SETS`` sets, and the union of each part's
-   tokens is stored. A set that still shares a signature with a part of another group is
-   compared with that union: the part is opened, and its sets compared one by one, only if
-   the overlap could be large enough.
+1. Hash values of a set are cut into so many ranges that two sets that link must agree in all
+   tokens of at least one range. Sets that share no such signature with another are done. A
+   passage common to many unrelated texts makes no candidates here, since each range also
+   holds tokens of the rest of the text.
+2. The tokens of the other sets are ordered from rare to frequent. Sets that link share one of
+   their first tokens. Each set is compared with the most typical set that shares such a token,
+   and the links found gather copies into groups.
+3. Large groups are cut into parts of about ``GROUP_SETS`` sets, and a matrix of the parts'
+   tokens is kept. A set that shares a first token with a part of another group is held
+   against the union of its tokens; the part is opened, and its sets compared one by one, only
+   if the overlap could be large enough.
 
 So no link between different groups is missed, and copies are never expanded into all pairs.
 Sets are compared by 64-bit hashes of their shingles.
@@ -33,6 +33,9 @@ from countersnap.llm.common import sent_if_small, table, written
 from countersnap.operators.components import linked_components
 
 GROUP_SETS = 64
+# Counters by which tokens are ordered. Any order gives the same links; with more counters the
+# order follows the frequencies more closely.
+COUNTERS = 1 << 21
 # Sizes of sets that share their ranges: each class reaches to 1.4 times its start.
 CLASS_RATIO = 1.4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -126,6 +129,41 @@ def _tokens(words: int):
     return read
 
 
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        tokens = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+        counts += np.bincount(tokens & (COUNTERS - 1), minlength=COUNTERS)
+    some = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["counter", "n"])
+
+
+def _first_tokens(sets: DataFrame, percent: int) -> DataFrame:
+    """The tokens of each set, from rare to frequent, of which linked sets share one: token,
+    key, n (the set's size), at (the token's place) and typical (how frequent they are)."""
+    rows = sets.select("tokens").mapInArrow(_token_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int32)
+    counts[rows["counter"]] = np.minimum(rows["n"], 2**31 - 1)
+    sent = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for key, tokens in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                tokens = tokens.values.to_numpy(zero_copy_only=False)
+                often = sent.value[tokens & (COUNTERS - 1)]
+                n = len(tokens)
+                first = np.lexsort((tokens, often))[: n + (-percent * n // 100) + 1]
+                k = len(first)
+                typical = int(often[first].sum() * 1000 // k)
+                out.append((tokens[first], np.full(k, key), np.full(k, n), np.arange(k), np.full(k, typical)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)],
+                                                 names=["token", "key", "n", "at", "typical"])
+
+    return sets.select("key", "tokens").mapInArrow(read, "token long, key long, n long, at long, typical long")
+
+
 def _linking(x: str, y: str, percent: int):
     common = F.size(F.array_intersect(x, y))
     return 100 * common >= percent * (F.size(x) + F.size(y) - common)
@@ -152,15 +190,13 @@ def link_documents(
         texts.mapInArrow(_sets(words, percent), "doc_id long, text_hash long, n long, key long, signatures array<long>"),
         "shingle-sets",
     )
-    # Signatures of two or more sets, with the smallest of these sets.
     same = Window.partitionBy("signature")
-    shared = written(
-        rows.where("signatures is not null").select(F.explode("signatures").alias("signature"), "key", "n")
+    alike = (
+        rows.where("signatures is not null").select(F.explode("signatures").alias("signature"), "key")
         .withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)})
-        .where("least != most").select("signature", "key", "n", "least").distinct(),
-        "shared-signatures",
+        .where("least != most").select("key").distinct()
     )
-    wanted = shared.select("key").distinct().join(rows, "key").groupBy("key").agg(F.min("text_hash").alias("text_hash"))
+    wanted = written(alike.join(rows.select("key", "text_hash"), "key").groupBy("key").agg(F.min("text_hash").alias("text_hash")), "alike")
     sets = written(
         texts.select("text_hash", "text").join(sent_if_small(wanted), "text_hash")
         .select("key", "text").mapInArrow(_tokens(words), "key long, tokens array<long>")
@@ -168,9 +204,16 @@ def link_documents(
         "opened-sets",
     )
 
+    same = Window.partitionBy("token")
+    centre = F.struct("typical", "key")
+    shared = written(
+        _first_tokens(sets, percent).withColumns({"centre": F.max(centre).over(same)["key"], "sets": F.count("*").over(same)})
+        .where("sets > 1").drop("sets", "typical"),
+        "first-tokens",
+    )
     best = Window.partitionBy("key").orderBy(F.col("times").desc(), "least")
     stars = (
-        shared.where("key != least").groupBy("key", "least").agg(F.count("*").alias("times"))
+        shared.where("key != centre").groupBy("key", F.col("centre").alias("least")).agg(F.count("*").alias("times"))
         .withColumn("nth", F.row_number().over(best)).where("nth = 1")
     )
     x = sets.select(F.col("key"), F.col("tokens").alias("x"))
@@ -198,22 +241,26 @@ def _between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, perce
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     part = F.pmod(F.xxhash64("node"), F.floor((F.col("members") - 1) / GROUP_SETS) + 1)
     groups = groups.join(sizes, "component").select(F.col("node").alias("key"), "component", part.alias("part"))
-    same = Window.partitionBy("signature")
+    same = Window.partitionBy("token")
     open_ = shared.join(groups, "key", "left").select(
-        "signature", "key", "n", F.coalesce("component", "key").alias("group"), F.coalesce("part", F.lit(0)).alias("part")
+        "token", "key", "n", "at", F.coalesce("component", "key").alias("group"), F.coalesce("part", F.lit(0)).alias("part")
     )
     open_ = written(
         open_.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)})
         .where("low != high").drop("low", "high"),
-        "open-signatures",
-    )
-    parts = open_.groupBy("signature", "group", "part").agg(F.min("n").alias("from_n"), F.max("n").alias("to_n")).select(
-        "signature", F.col("group").alias("to_group"), F.col("part").alias("to_part"), "from_n", "to_n"
+        "open-tokens",
     )
+    parts = open_.groupBy("token", "group", "part").agg(
+        F.min("n").alias("from_n"), F.max("n").alias("to_n"), F.max(F.col("n") - F.col("at")).alias("to_rest")
+    ).withColumnsRenamed({"group": "to_group", "part": "to_part"})
+    # From the first token that two sets share on, enough must be left for a link.
+    rest = F.least(F.col("n") - F.col("at"), "to_rest")
     pairs = written(
-        open_.join(parts, "signature").where("group > to_group")
+        open_.join(parts, "token").where("group > to_group")
         .where((100 * F.col("to_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("from_n")))
-        .select("key", "to_group", "to_part").distinct(),
+        .groupBy("key", "to_group", "to_part").agg(F.max(rest).alias("rest"), F.min("from_n").alias("from_n"), F.max("n").alias("n"))
+        .where((100 + percent) * F.col("rest") >= percent * (F.col("n") + F.greatest("from_n", F.ceil(percent * F.col("n") / 100))))
+        .select("key", "to_group", "to_part"),
         "set-group-pairs",
     )
     # Every set of a part, whichever signatures it has, and the union of their tokens.
