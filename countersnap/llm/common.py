@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,3 +102,17 @@ def sent_if_small(narrow: DataFrame) -> DataFrame:
     """``narrow`` (a few numbers a row), marked to be sent to every task of a join if it has at
     most SMALL_ROWS rows. Beyond that the join shuffles both sides."""
     return F.broadcast(narrow) if narrow.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else narrow
+
+
+def numbers(bounded: DataFrame) -> np.ndarray:
+    """The rows of a table of longs, whose size the caller bounds, as an array with a row per
+    column. They travel packed, which spares the driver's memory."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()])], names=["rows"])
+
+    width = len(bounded.columns)
+    parts = [np.frombuffer(r[0], np.int64).reshape(width, -1) for r in bounded.mapInArrow(pack, "rows binary").collect()]
+    return np.concatenate([np.zeros((width, 0), np.int64), *parts], 1)

@@ -29,13 +29,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countersnap.llm.common import sent_if_small, table, written
+from countersnap.llm.common import numbers, sent_if_small, table, written
 from countersnap.operators.components import linked_components
 
 GROUP_SETS = 64
 # Counters by which tokens are ordered. Any order gives the same links; with more counters the
 # order follows the frequencies more closely.
-COUNTERS = 1 << 21
+COUNTERS = 1 << 20
 # Sizes of sets that share their ranges: each class reaches to 1.4 times its start.
 CLASS_RATIO = 1.4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -141,9 +141,10 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _first_tokens(sets: DataFrame, percent: int) -> DataFrame:
     """The tokens of each set, from rare to frequent, of which linked sets share one: token,
     key, n (the set's size), at (the token's place) and typical (how frequent they are)."""
-    rows = sets.select("tokens").mapInArrow(_token_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    found = sets.select("tokens").mapInArrow(_token_counts, "counter long, n long")
+    counter, n = numbers(found.groupBy("counter").agg(F.sum("n").alias("n")))
     counts = np.zeros(COUNTERS, np.int32)
-    counts[rows["counter"]] = np.minimum(rows["n"], 2**31 - 1)
+    counts[counter] = np.minimum(n, 2**31 - 1)
     sent = sets.sparkSession.sparkContext.broadcast(counts)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,10 +29,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersnap.llm.common import fold, table, written
+from countersnap.llm.common import fold, numbers, table, written
 
 ORDER = 5
-LARGEST_TRIE = 3_000_000
+LARGEST_TRIE = 600_000
 MOST_GROUPS = 12
 FREQUENT_WORDS = 100_000
 HELD_WORDS = 500_000
@@ -181,9 +181,8 @@ def _least_count(rows: DataFrame, count: str, most: int) -> int:
 def learn(words: DataFrame, texts: list[int], largest: int = LARGEST_TRIE) -> list[list[dict]]:
     """A trie for each group, from the words' counts and the groups' numbers of texts."""
     grams = written(gram_counts(words, len(texts)), "grams")
-    rows = grams.where(F.col("n") >= _least_count(grams, "n", largest)).toPandas()
-    each = [rows[rows["group"] == g] for g in range(len(texts))]
-    return [trie(x["gram"].to_numpy(), x["n"].to_numpy(), n) for x, n in zip(each, texts, strict=True)]
+    group, gram, n = numbers(grams.where(F.col("n") >= _least_count(grams, "n", largest)))
+    return [trie(gram[group == g], n[group == g], size) for g, size in enumerate(texts)]
 
 
 def score(
