@@ -256,12 +256,12 @@ def _between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, perce
     ).withColumnsRenamed({"group": "to_group", "part": "to_part"})
     # From the first token that two sets share on, enough must be left for a link.
     rest = F.least(F.col("n") - F.col("at"), "to_rest")
+    smallest = F.greatest("from_n", F.ceil(percent * F.col("n") / 100))
     pairs = written(
         open_.join(parts, "token").where("group > to_group")
         .where((100 * F.col("to_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("from_n")))
-        .groupBy("key", "to_group", "to_part").agg(F.max(rest).alias("rest"), F.min("from_n").alias("from_n"), F.max("n").alias("n"))
-        .where((100 + percent) * F.col("rest") >= percent * (F.col("n") + F.greatest("from_n", F.ceil(percent * F.col("n") / 100))))
-        .select("key", "to_group", "to_part"),
+        .where((100 + percent) * rest >= percent * (F.col("n") + smallest))
+        .select("key", "to_group", "to_part").distinct(),
         "set-group-pairs",
     )
     # Every set of a part, whichever signatures it has, and the union of their tokens.
