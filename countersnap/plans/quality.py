@@ -47,8 +47,11 @@ def split_quarantine(snapshots: DataFrame, out: str) -> tuple[str, str]:
 def invalid_snapshot_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantined rows (no client, no trade name or no instant) with the reason, read back."""
     out = out or run_folder(spark, "quarantine")
-    _, quarantined = split_quarantine(inputs.snapshots(spark, folder), out)
-    return spark.read.parquet(quarantined).select("reason", *SNAPSHOT_COLUMNS)
+    snaps = inputs.snapshots(spark, folder)
+    split_quarantine(snaps, out)
+    tagged = snaps.select(F.lit("").alias("reason"), *SNAPSHOT_COLUMNS, F.lit("").alias("outcome"))
+    rows = spark.read.schema(tagged.schema).parquet(out).where(F.col("outcome") == QUARANTINE)
+    return rows.select("reason", *SNAPSHOT_COLUMNS)
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,15 +130,18 @@ def repeated_source_entries(spark: SparkSession, folder: str) -> DataFrame:
 def negative_or_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per source, counter elements that are null, have a null count or a negative count.
 
-    Null elements and elements without a source share the row whose source is null.
+    Null elements and elements without a source share the row whose source is null, which
+    only counts them.
     """
     snaps = inputs.snapshots(spark, folder).select("counters")
     elements = snaps.select(F.explode("counters").alias("e")).select(
         F.col("e.source").alias("source"), F.col("e.count").alias("count")
     )
+    named = F.col("source").isNotNull()
+    elements = elements.withColumn("count", F.when(named, F.col("count")))
     return elements.groupBy("source").agg(
         F.count(F.lit(1)).alias("elements"),
-        F.count(F.when(F.col("count").isNull(), 1)).alias("null_counts"),
+        F.count(F.when(named & F.col("count").isNull(), 1)).alias("null_counts"),
         F.count(F.when(F.col("count") < 0, 1)).alias("negative_counts"),
         F.min("count").alias("min_count"),
         F.max("count").alias("max_count"),

@@ -2,12 +2,13 @@
 
 Each job is a function of ``(spark, folder)`` where ``folder`` holds the dataset's tables,
 plus keyword parameters. ``as_of`` defaults to 2024-03-10, a run date inside the
-bundled history; a scheduled deployment passes today's date in the report zone.
+bundled history; a scheduled deployment runs ``todays_report``.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,11 @@ def daily_report_rows(
     return daily_report(inputs.snapshots(spark, folder), sources, as_of, zone, null_to_zero)
 
 
+def todays_report(spark: SparkSession, folder: str, zone: str = UTC, null_to_zero: bool = False) -> DataFrame:
+    """The daily report for the calendar day it now is in ``zone``."""
+    return daily_report_rows(spark, folder, datetime.now(ZoneInfo(zone)).date(), zone, null_to_zero)
+
+
 def zero_filled_daily_report(
     spark: SparkSession, folder: str, as_of: date = AS_OF, zone: str = UTC
 ) -> DataFrame:

@@ -140,13 +140,13 @@ def late_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_day(key: Column) -> Column:
-    """The first 8-digit folder of a landing key, as a date."""
-    return F.to_date(F.regexp_extract(key, r"(?:^|/)(\d{8})/", 1), "yyyyMMdd")
+    """The first 8-digit folder of a landing key, as a date; null if there is none."""
+    return F.try_to_date(F.regexp_extract(key, r"(?:^|/)(\d{8})/", 1), "yyyyMMdd")
 
 
 def key_epoch(key: Column) -> Column:
-    """The epoch seconds in a landing key's file name ``<epoch>_<n>.parquet``."""
-    return F.regexp_extract(key, r"(?:^|/)(\d+)_\d+\.parquet$", 1).cast("bigint")
+    """The epoch seconds in a landing key's file name ``<epoch>_<n>.parquet``, else null."""
+    return F.regexp_extract(key, r"(?:^|/)(\d+)_\d+\.parquet$", 1).try_cast("bigint")
 
 
 def landing_key_audit(spark: SparkSession, folder: str) -> DataFrame:

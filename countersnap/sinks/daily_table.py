@@ -25,9 +25,6 @@ from countersnap.operators.report import opening_counters
 from countersnap.operators.snapshots import by_client
 from countersnap.schema import report_columns
 
-# Refreshing more days than this at once is a full rebuild and prunes nothing.
-MAX_REFRESH_DAYS = 10_000
-
 
 def table_schema(sources: Sequence[str]) -> T.StructType:
     return T.StructType(
@@ -43,10 +40,7 @@ def table_schema(sources: Sequence[str]) -> T.StructType:
 def touched_days(rows: DataFrame) -> list[date]:
     """UTC days of the valid rows in ``rows`` (e.g. a newly landed batch): the days to refresh."""
     valid = by_client(rows, None, "UTC").select("date").distinct()
-    days = [r["date"] for r in valid.limit(MAX_REFRESH_DAYS + 1).collect()]
-    if len(days) > MAX_REFRESH_DAYS:
-        raise ValueError("too many days to refresh at once; rebuild the table instead")
-    return sorted(days)
+    return sorted(r["date"] for r in valid.collect())
 
 
 def refresh(

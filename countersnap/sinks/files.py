@@ -7,6 +7,8 @@ and read by Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,13 +34,21 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one put (overwriting): readers see the old or the new text."""
+    """Replace a small text file: a new file is renamed over it, so that readers see the old
+    text or the new one, also when the writer stops half-way."""
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    fresh = p.suffix(f".{uuid.uuid4().hex}")
+    out = fs.create(fresh, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    rename = getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(fresh), fs.makeQualified(p), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

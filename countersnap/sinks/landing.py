@@ -60,10 +60,6 @@ def append_rows(rows: DataFrame, root: str) -> None:
     ).parquet(root)
 
 
-# More distinct landing days than this in one lookup and the scan is not pruned by day.
-MAX_PRUNED_DAYS = 10_000
-
-
 def landed_counts(spark: SparkSession, root: str, batches: DataFrame) -> DataFrame:
     """Rows present in the landing table for the given batches (``response_id, ingest_day``).
 
@@ -71,10 +67,8 @@ def landed_counts(spark: SparkSession, root: str, batches: DataFrame) -> DataFra
     days (a short list, bounded by the calendar) become a partition filter.
     """
     keys = batches.select("response_id", "ingest_day").distinct()
-    days = [r["ingest_day"] for r in keys.select("ingest_day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
-    landing = read_landing(spark, root).select("response_id", "ingest_day")
-    if len(days) <= MAX_PRUNED_DAYS:
-        landing = landing.where(F.col("ingest_day").isin(days))
+    days = [r["ingest_day"] for r in keys.select("ingest_day").distinct().collect()]
+    landing = read_landing(spark, root).select("response_id", "ingest_day").where(F.col("ingest_day").isin(days))
     return landing.join(keys, ["response_id", "ingest_day"], "left_semi").groupBy("response_id").agg(
         F.count(F.lit(1)).alias("records")
     )

@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from countersnap.schema import REPORTED_SOURCES
 
-# A pivot vocabulary larger than this is not a counter list but data; refuse to collect it.
-MAX_REPORTED_SOURCES = 1000
-
 
 def _is_local(uri: str) -> bool:
     scheme = urlparse(uri).scheme
@@ -97,9 +94,6 @@ def reported_sources(counter_sources: DataFrame | None) -> list[str]:
         counter_sources.where(F.col("position").isNotNull())
         .select("source", "position")
         .orderBy("position")
-        .limit(MAX_REPORTED_SOURCES + 1)
         .collect()
     )
-    if len(rows) > MAX_REPORTED_SOURCES:
-        raise ValueError("counter_sources lists too many reported sources to pivot")
     return [r["source"] for r in rows]

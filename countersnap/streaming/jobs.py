@@ -51,7 +51,7 @@ def file_stream(
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "1000000d")
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
