@@ -216,12 +216,12 @@ def test_resume_after_stop_lands_each_batch_once(spark, request, which, tmp_path
 
 
 def test_ledger_reports_records_per_batch(spark, small, tmp_path):
-    from countersnap.operators.ingest import envelope_rows
+    from countersnap.operators.ingest import classify, stamped_rows
 
     root = str(tmp_path / "landing")
     E.ingest(spark, spark.read.parquet(f"{small}/partner_envelopes.parquet"), root)
     ledger = {r["response_id"]: r["records"] for r in E.batch_record_report(spark, root).collect()}
-    rows = envelope_rows(spark.read.parquet(f"{small}/partner_envelopes.parquet"))
+    rows = stamped_rows(classify(spark.read.parquet(f"{small}/partner_envelopes.parquet")))
     per_batch = {r["response_id"]: r["count"] for r in rows.groupBy("response_id").count().collect()}
     assert {k: v for k, v in ledger.items() if v} == per_batch
     assert set(ledger) == {r["response_id"] for r in _responses(small)}
