@@ -73,12 +73,15 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    rows = count_tokens(rows, "text", "tokens", vocabulary)
-    opening = F.min(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text", "tokens"))
+    opening = F.min(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text"))
     systems = (
         rows.where("role = 'system'").groupBy("conv_id").agg(opening.alias("system"))
-        .select(F.col("conv_id").alias("s_id"), "system")
+        .select(F.col("conv_id").alias("s_id"), "system.role", "system.text")
+    )
+    systems = count_tokens(systems, "text", "tokens", vocabulary).select(
+        "s_id", F.struct("role", "text", "tokens").alias("system")
     )
+    rows = count_tokens(rows, "text", "tokens", vocabulary)
     rows = rows.withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / TURNS_PER_BLOCK))
     order = [F.col("turn"), F.col("role"), F.col("text")]
     rows = rows.withColumn("one", F.lit(1))
@@ -185,5 +188,5 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         if now:
             yield out()
 
-    ordered = read_windows(windows).repartition("conv_id").sortWithinPartitions("conv_id", "window")
-    return ordered.mapInArrow(digest, _DIGESTS)
+    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
+    return read_windows(ordered).mapInArrow(digest, _DIGESTS)

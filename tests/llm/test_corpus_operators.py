@@ -231,6 +231,11 @@ def test_chat_windows_return_every_turn_once(spark):
     for r in sorted(chat.read_windows(windows).collect(), key=lambda r: r.window):
         read.setdefault(r.conv_id, ([], []))[0].extend((t.role, t.text) for t in r.turns)
         read[r.conv_id][1].extend(r.targets)
+    digests = {r.conv_id: r for r in chat.conversation_digests(windows).collect()}
     for conv in (1, 2, None):
         here = [(role or "", text or "") for c, _, role, text in turns if c == conv]
         assert read[conv] == (here, [text for role, text in here if role == "assistant"])
+        told = "".join(f"{role}\n{text}\n" for role, text in here)
+        assert digests[conv].turns_sha256 == hashlib.sha256(told.encode()).hexdigest()
+        targets = "".join(text for role, text in here if role == "assistant")
+        assert digests[conv].loss_sha256 == hashlib.sha256(targets.encode()).hexdigest()
