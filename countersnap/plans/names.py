@@ -6,8 +6,6 @@ merged and one business spelled two ways is split. These jobs measure both effec
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,20 +13,11 @@ from pyspark.sql import functions as F
 from countersnap.operators.components import connected_components
 from countersnap.plans import inputs
 
-PLACEHOLDER = "mi empresa"
-
-
-def fold_name(name: str | None) -> str | None:
-    """NFC-normalise, lower-case, trim and collapse inner white space to single spaces."""
-    if name is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", name).lower().split())
-
 
 def folded_names(names: Column) -> Column:
-    """Vectorised :func:`fold_name` as a pandas UDF; applied to distinct names only.
+    """Names in composed form (NFC), lower case, trimmed, inner white space as single blanks.
 
-    The UDF body is a nested function, so it travels to the executors by value and needs
+    A pandas UDF, applied to distinct names only. Its body is a nested function, so it travels to the executors by value and needs
     no copy of this package there.
     """
 
