@@ -3,9 +3,10 @@
 A text is a sequence of words, each coded byte by byte and closed by a blank, and an end. A
 byte is predicted from up to ``ORDER`` bytes before it in its word. Where the longest known
 context has not seen it, an escape with the probability of method D leads to the next shorter
-one, and the bytes that the longer context knows are excluded there. The tries are learnt from
-the counts of all distinct words of the training texts; contexts rarer than needed to keep them
-within ``LARGEST_TRIE`` entries are left out.
+one, and the bytes that the longer context knows are excluded there. The tries hold every context
+of the training texts, however rare, and so grow with them: levels of up to one byte of context
+(at most 65,536 entries) reach every task, and the longer contexts are dealt to buckets by their
+last two bytes, so that a bucket has all it needs to price its bytes.
 
 Training texts may come in groups, such as languages. Each group then has a trie, and a text's
 probability is the average over the tries, weighted by the groups' numbers of texts. The group
@@ -32,7 +33,8 @@ from pyspark.sql import functions as F
 from countersnap.llm.common import fold, numbers, table, written
 
 ORDER = 5
-LARGEST_TRIE = 600_000
+SHARED_ORDER = 1
+BUCKET_ROWS = 20_000
 MOST_GROUPS = 12
 FREQUENT_WORDS = 100_000
 HELD_WORDS = 500_000
@@ -86,35 +88,40 @@ def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return key, np.minimum(place, ORDER), word
 
 
-def gram_counts(words: DataFrame, groups: int) -> DataFrame:
-    """Counts of each byte in its longest context: group, gram, n."""
+def gram_counts(words: DataFrame, texts: list[int]) -> DataFrame:
+    """Each byte in its longest context, with its count in every group: gram, c0, c1, ...
+
+    Bytes of words that no training text has are there too, to be priced. ``texts`` are the
+    groups' numbers of texts, which count the ends.
+    """
+    names = [f"c{g}" for g in range(len(texts))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            key, _, word = _contexts(batch.column(0).to_pylist())
-            grams, at = np.unique(key, return_inverse=True)
-            for group in range(groups):
-                n = np.bincount(at, batch.column(group + 1).to_numpy()[word]).astype(np.int64)
-                some = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(some), group)), pa.array(grams[some].astype(np.int64)), pa.array(n[some])],
-                    names=["group", "gram", "n"])
+            if batch.num_rows:
+                key, _, word = _contexts(batch.column(0).to_pylist())
+                grams, at = np.unique(key, return_inverse=True)
+                n = [np.bincount(at, c.to_numpy()[word]).astype(np.int64) for c in batch.columns[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), *map(pa.array, n)], names=["gram", *names])
 
-    found = words.where("c > 0").select("word", *[f"c{g}" for g in range(groups)])
-    return found.mapInArrow(count, "group long, gram long, n long").groupBy("group", "gram").agg(F.sum("n").alias("n"))
+    found = words.select("word", *names).mapInArrow(count, ", ".join(f"{c} long" for c in ["gram", *names]))
+    ends = words.sparkSession.range(1).select(
+        F.lit(END).cast("long").alias("gram"), *[F.lit(max(n, 1)).cast("long").alias(c) for c, n in zip(names, texts, strict=True)]
+    )
+    return found.unionByName(ends).groupBy("gram").agg(*[F.sum(c).alias(c) for c in names])
 
 
-def trie(grams: np.ndarray, n: np.ndarray, texts: int) -> list[dict]:
+def trie(grams: np.ndarray, n: np.ndarray, shared: list[dict] | None = None, longest: int = ORDER) -> list[dict]:
     """The trie by levels: for each context length its contexts and their bytes, with counts.
+    Levels that are there already (``shared``) are continued.
 
     ``left`` and ``kinds`` are, for a context one byte longer, the count and number of bytes
     of its parent that it does not exclude.
     """
-    grams, n = np.append(grams.astype(np.uint64), np.uint64(END)), np.append(n, max(texts, 1))
-    levels: list[dict] = []
-    for order in range(ORDER + 1):
+    some = n > 0
+    grams, n = grams[some].astype(np.uint64), n[some]
+    levels = list(shared or [])
+    for order in range(len(levels), longest + 1 if len(grams) else 0):
         keys, at = np.unique(grams & np.uint64((1 << (8 * (order + 1))) - 1), return_inverse=True)
         counts = np.bincount(at, n)
         contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
@@ -144,13 +151,13 @@ def byte_scores(levels: list[dict], key: np.ndarray) -> np.ndarray:
     out = np.zeros(len(grams))
     open_ = np.arange(len(grams))
     longer = np.full(len(grams), -1)  # the context that was escaped from, one byte longer
-    for order in range(ORDER, -1, -1):
+    for order in range(len(levels) - 1, -1, -1):
         level = levels[order]
         wanted = grams[open_] & np.uint64((1 << (8 * (order + 1))) - 1)
         context = _find(level["contexts"], wanted >> np.uint64(8))
         known = context >= 0
         total, kinds = level["total"][context], level["kinds"][context].astype(float)
-        if order < ORDER:
+        if order < len(levels) - 1:
             after = levels[order + 1]
             escaped = longer >= 0
             total = np.where(escaped, after["left"][longer], total)
@@ -178,11 +185,39 @@ def _least_count(rows: DataFrame, count: str, most: int) -> int:
     return 0
 
 
-def learn(words: DataFrame, texts: list[int], largest: int = LARGEST_TRIE) -> list[list[dict]]:
-    """A trie for each group, from the words' counts and the groups' numbers of texts."""
-    grams = written(gram_counts(words, len(texts)), "grams")
-    group, gram, n = numbers(grams.where(F.col("n") >= _least_count(grams, "n", largest)))
-    return [trie(gram[group == g], n[group == g], size) for g, size in enumerate(texts)]
+def gram_scores(grams: DataFrame, groups: int) -> DataFrame:
+    """log10 probability of each byte in its context by the trie of every group: gram, w0, ..."""
+    pair = F.lit((1 << 8 * (SHARED_ORDER + 1)) - 1)
+    names, costs = [f"c{g}" for g in range(groups)], [f"w{g}" for g in range(groups)]
+    short, *counts = numbers(
+        grams.groupBy(F.col("gram").bitwiseAND(pair).alias("gram")).agg(*[F.sum(c).alias(c) for c in names])
+    )
+    sent = grams.sparkSession.sparkContext.broadcast([trie(short, n, longest=SHARED_ORDER) for n in counts])
+
+    def price(bucket: pa.Table) -> pa.Table:
+        gram = bucket["gram"].to_numpy()
+        levels = [trie(gram, bucket[c].to_numpy(), shared) for c, shared in zip(names, sent.value, strict=True)]
+        return pa.table([bucket["gram"], *[pa.array(byte_scores(x, gram.astype(np.uint64))) for x in levels]], ["gram", *costs])
+
+    buckets = grams.count() // BUCKET_ROWS + 1
+    last = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    return grams.groupBy(F.pmod(F.xxhash64(last), F.lit(buckets)).alias("bucket")).applyInArrow(
+        price, "gram long, " + ", ".join(f"{w} double" for w in costs)
+    )
+
+
+def word_scores(words: DataFrame, grams: DataFrame) -> DataFrame:
+    """The sums of ``grams``' scores over the bytes of each word: hash, w0, w1, ..."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                key, _, word = _contexts(batch.column(0).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(batch.column(1).to_numpy()[word]), pa.array(key.astype(np.int64))], names=["hash", "gram"])
+
+    read_words = words.select("word", "hash").mapInArrow(read, "hash long, gram long")
+    return read_words.join(grams, "gram").groupBy("hash").agg(*[F.sum(w).alias(w) for w in grams.columns[1:]])
 
 
 def score(
@@ -207,23 +242,11 @@ def score(
     )
     total, kinds = words.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     total, kinds = total + n_texts, kinds + (n_texts > 0)
-    tries = learn(words, texts)
-    sent = spark.sparkContext.broadcast(tries)
     costs = [f"w{g}" for g in range(groups)]
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                key, _, word = _contexts(batch.column(0).to_pylist())
-                cost = [pa.array(np.bincount(word, byte_scores(levels, key))) for levels in sent.value]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *cost], names=["word", "hash", "c", *costs])
-
+    grams = written(gram_scores(written(gram_counts(words, texts), "grams"), groups), "gram-scores")
     unigram = F.log10((F.col("c") + 0.5) / F.lit(total + 0.5 * (kinds + 1)))
-    doubles = ", ".join(f"{w} double" for w in costs)
     priced = written(
-        words.select("word", "hash", "c").mapInArrow(price, f"word binary, hash long, c long, {doubles}")
-        .withColumn("base", unigram),
-        "word-scores",
+        words.select("word", "hash", "c").join(word_scores(words, grams), "hash").withColumn("base", unigram), "word-scores"
     )
     sums = [*costs, "base"]
     head = F.col("c") >= max(1, _least_count(priced, "c", FREQUENT_WORDS))
@@ -251,6 +274,7 @@ def score(
                 names=["doc_id", "trained", "n", *sums, "rare"])
 
     rows = docs.select(F.col(doc_id).cast("long"), training, F.col(text).cast("binary"))
+    doubles = ", ".join(f"{w} double" for w in costs)
     schema = f"doc_id long, trained boolean, n long, {doubles}, base double, rare array<struct<hash: long, times: long>>"
     parts = written(rows.mapInArrow(add, schema).withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     rare = (
@@ -258,7 +282,7 @@ def score(
         .agg(*[F.sum(F.col("times") * F.col(x)).alias(f"rare_{x}") for x in sums],
              F.sum(F.when(F.col("c") == 0, F.col("times")).otherwise(0)).alias("unseen"))
     )
-    ends = [float(byte_scores(levels, np.array([END], np.uint64))[0]) for levels in tries]
+    ends = grams.where(F.col("gram") == END).select(*costs).first()
     prior = [np.log10(max(n, 1) / max(n_texts, 1)) for n in texts]
     whole = {x: F.col(x) + F.coalesce(f"rare_{x}", F.lit(0.0)) for x in sums}
     each = F.array(*[whole[w] + F.lit(float(e + p)) for w, e, p in zip(costs, ends, prior, strict=True)])

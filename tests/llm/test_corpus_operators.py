@@ -173,12 +173,29 @@ def test_prediction_is_a_distribution_and_counts_are_exact(docs, rows, none):
     assert prediction.score(none, F.lit(True)).count() == 0
     grams, _, _ = prediction._contexts([b"kara", b"kami", b"lo"])
     keys, n = np.unique(grams, return_counts=True)
-    levels = prediction.trie(keys.astype(np.int64), n, 2)
+    levels = prediction.trie(np.append(keys, np.uint64(prediction.END)), np.append(n, 2))
     for context in (b"", b"k", b"ka", b"xka", b"zz"):
         key = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         assert 0.95 < (10 ** prediction.byte_scores(levels, key)).sum() < 1 + 1e-9
 
 
+def test_buckets_of_the_trie_score_like_the_whole(docs, rows, monkeypatch):
+    monkeypatch.setattr(prediction, "BUCKET_ROWS", 20)
+    got = prediction.score(docs, F.coalesce(F.col("doc_id") % 5 != 1, F.lit(True))).collect()
+    split = lambda text: (text or "").lower().encode().split()
+    training = [split(t) for i, t, *_ in rows if i is None or i % 5 != 1]
+    grams, _, _ = prediction._contexts([w for words in training for w in words])
+    keys, n = np.unique(np.append(grams, np.full(len(training), prediction.END, np.uint64)), return_counts=True)
+    levels = prediction.trie(keys, n)
+    end = prediction.byte_scores(levels, np.array([prediction.END], np.uint64))[0]
+    texts = {i: split(t) for i, t, *_ in rows}
+    for r in got:
+        if r.doc_id is not None:
+            words = texts[r.doc_id]
+            want = end + (prediction.byte_scores(levels, prediction._contexts(words)[0]).sum() if words else 0)
+            assert math.isclose(r.score, want, rel_tol=1e-9)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "ver"]}
