@@ -28,9 +28,9 @@ def envelope_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _partnership_elements(spark: SparkSession, folder: str) -> DataFrame:
     classified = classify(inputs.envelopes(spark, folder))
-    usable = classified.where((F.col("http_status") == 200) & partnerships(F.col("v")).isNotNull())
-    return usable.select(
-        "response_id", "account_ref", "fetched_at", F.explode(partnerships(F.col("v"))).alias("e")
+    items = partnerships(F.col("v"), F.col("body"))
+    return classified.where("http_status = 200").select(
+        "response_id", "account_ref", "fetched_at", F.explode(items).alias("e")
     )
 
 

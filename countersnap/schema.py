@@ -60,38 +60,6 @@ SNAPSHOT_SCHEMA = T.StructType(
 
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
 
-# How a response body is decoded: counts arrive as JSON integers or as numbers with a
-# fraction part (3.0), so they are read as decimals and narrowed to whole numbers later.
-ENVELOPE_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "partnerships",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("id", T.StringType()),
-                        T.StructField("clientAccount", CLIENT_ACCOUNT),
-                        T.StructField("status", T.StringType()),
-                        T.StructField("createdAt", T.LongType()),
-                        T.StructField(
-                            "counters",
-                            T.ArrayType(
-                                T.StructType(
-                                    [
-                                        T.StructField("source", T.StringType()),
-                                        T.StructField("count", T.DecimalType(38, 6)),
-                                    ]
-                                )
-                            ),
-                        ),
-                        T.StructField("note", T.StringType()),
-                    ]
-                )
-            ),
-        )
-    ]
-)
-
 # Rows of the landing table written by the ingest.
 LANDED_SCHEMA = T.StructType(
     [

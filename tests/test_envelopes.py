@@ -225,3 +225,13 @@ def test_ledger_reports_records_per_batch(spark, small, tmp_path):
     per_batch = {r["response_id"]: r["count"] for r in rows.groupBy("response_id").count().collect()}
     assert {k: v for k, v in ledger.items() if v} == per_batch
     assert set(ledger) == {r["response_id"] for r in _responses(small)}
+
+
+def test_bodies_too_large_for_one_variant_land_the_same_rows(spark, small):
+    from pyspark.sql import functions as F
+
+    from countersnap.operators.ingest import classify, stamped_rows
+
+    read = classify(spark.read.parquet(f"{small}/partner_envelopes.parquet"))
+    split = read.withColumn("v", F.lit(None).cast("variant"))
+    assert Counter(_spark_landed(stamped_rows(split))) == Counter(_spark_landed(stamped_rows(read)))
