@@ -97,7 +97,7 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else tokens
 
 
-def _sets(words: int, percent: int):
+def _sets(words: int, percent: int, signed: bool):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -108,8 +108,8 @@ def _sets(words: int, percent: int):
                 keys.append(key if key is None else key - (1 << 63))
                 sizes.append(len(tokens))
                 # Copies met again by this task add nothing new.
-                lists.append(None if key is None or key in seen else signatures(tokens, percent).view(np.int64))
-                if key is not None:
+                lists.append(None if not signed or key is None or key in seen else signatures(tokens, percent).view(np.int64))
+                if signed and key is not None:
                     seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
@@ -187,13 +187,13 @@ def link_documents(
         F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
         F.col(text).cast("binary").alias("text"),
     )
-    rows = written(
-        texts.mapInArrow(_sets(words, percent), "doc_id long, text_hash long, n long, key long, signatures array<long>"),
-        "shingle-sets",
-    )
+    # Signatures take more room than time: they are made again rather than stored.
+    columns = "doc_id long, text_hash long, n long, key long, signatures array<long>"
+    rows = written(texts.mapInArrow(_sets(words, percent, False), columns).drop("signatures"), "shingle-sets")
+    signed = texts.mapInArrow(_sets(words, percent, True), columns)
     same = Window.partitionBy("signature")
     alike = (
-        rows.where("signatures is not null").select(F.explode("signatures").alias("signature"), "key")
+        signed.where("signatures is not null").select(F.explode("signatures").alias("signature"), "key")
         .withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)})
         .where("least != most").select("key").distinct()
     )
