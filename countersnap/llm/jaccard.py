@@ -177,8 +177,9 @@ def _sizes_fit(x, y, percent: int):
 def link_documents(
     docs: DataFrame, words: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per document: doc_id, text_hash, n (distinct shingles) and component, the
-    smallest id of the documents that links lead to, itself included.
+    """One row per document: doc_id, text_hash, n (distinct shingles), component, the smallest
+    id of the documents that links lead to, itself included, and class, which tells groups of
+    linked documents apart even where ids are null or repeat (null without words).
 
     Two documents link when ``percent`` per cent of the union of their shingles are common.
     Other columns of ``docs`` are ignored.
@@ -233,7 +234,7 @@ def link_documents(
     members = members.withColumn("class", F.coalesce("component", "key")).drop("component")
     least_id = members.where("key is not null").groupBy("class").agg(F.min("doc_id").alias("component"))
     return members.join(least_id, "class", "left").select(
-        "doc_id", "text_hash", "n", F.coalesce("component", "doc_id").alias("component")
+        "doc_id", "text_hash", "n", F.coalesce("component", "doc_id").alias("component"), "class"
     )
 
 
@@ -293,8 +294,8 @@ def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     Of rows that repeat an id and its text, one stays. Documents without words all stay.
     """
     linked = link_documents(docs, words, percent, doc_id, text).where("n > 0")
-    rows = linked.groupBy("doc_id", "text_hash").agg(F.min("component").alias("component"), F.count("*").alias("times"))
-    order = Window.partitionBy("component").orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
+    rows = linked.groupBy("doc_id", "text_hash").agg(F.min("class").alias("class"), F.count("*").alias("times"))
+    order = Window.partitionBy("class").orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
     marked = rows.withColumn("nth", F.row_number().over(order)).where("nth > 1 or times > 1")
     marked = written(marked.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), "nth"), "copies")
     here = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text"))

@@ -85,6 +85,15 @@ def test_one_document_of_each_group_stays(docs, rows, none):
     assert jaccard.drop_copies(none).count() == 0
 
 
+def test_different_texts_under_null_or_repeated_ids_stay(spark):
+    rng = random.Random(6)
+    texts = [_text(rng, 40) for _ in range(9)]
+    data = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(8, texts[7]), (None, texts[8])]
+    copies = [(None, texts[0]), (7, texts[4]), (9, texts[7] + " end"), (3, texts[8])]
+    kept = jaccard.drop_copies(spark.createDataFrame(data + copies, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([*data[:-1], (3, texts[8])], key=str)
+
+
 def test_passages_equal_brute_force(spark, docs, rows, none):
     texts = {r[0]: r[1] for r in rows}
     items = [(1, " ".join(texts[2].split()[:3])), (2, texts[8]), (3, None), (4, "")]
