@@ -104,15 +104,15 @@ def sent_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else narrow
 
 
-def numbers(bounded: DataFrame) -> np.ndarray:
-    """The rows of a table of longs, whose size the caller bounds, as an array with a row per
+def numbers(bounded: DataFrame, kind: type = np.int64) -> np.ndarray:
+    """The rows of a table of numbers, whose size the caller bounds, as an array with a row per
     column. They travel packed, which spares the driver's memory."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(kind)
             yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()])], names=["rows"])
 
     width = len(bounded.columns)
-    parts = [np.frombuffer(r[0], np.int64).reshape(width, -1) for r in bounded.mapInArrow(pack, "rows binary").collect()]
-    return np.concatenate([np.zeros((width, 0), np.int64), *parts], 1)
+    parts = [np.frombuffer(r[0], kind).reshape(width, -1) for r in bounded.mapInArrow(pack, "rows binary").collect()]
+    return np.concatenate([np.zeros((width, 0), kind), *parts], 1)

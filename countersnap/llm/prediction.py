@@ -1,7 +1,7 @@
 """Score texts by prediction by partial matching (PPM) over a trie of byte contexts.
 
 A text is a sequence of words, each coded byte by byte and closed by a blank, and an end. A
-byte is predicted from up to ``ORDER`` bytes before it in its word. Where the longest known
+byte is predicted from up to ``ORDER`` bytes before it in the text, across blanks. Where the longest known
 context has not seen it, an escape with the probability of method D leads to the next shorter
 one, and the bytes that the longer context knows are excluded there. The tries hold every context
 of the training texts, however rare, and so grow with them: levels of up to one byte of context
@@ -12,8 +12,9 @@ Training texts may come in groups, such as languages. Each group then has a trie
 probability is the average over the tries, weighted by the groups' numbers of texts. The group
 of a text that is scored is never looked at. Groups beyond the ``MOST_GROUPS`` largest share one.
 
-Each distinct word is scored once. The most frequent words reach every task in one table; the
-others are joined with their counts by hash, so no vocabulary has to fit in one place.
+Each distinct byte in its context is priced once. The most frequent ones reach every task in
+one table, as do the most frequent words with their unigram scores; the others are joined, so
+neither contexts nor vocabulary have to fit in one place.
 
 Lower case means A to Z only. A null text counts as empty and has only an end. Without
 training texts every byte is equally likely. Repeated rows and ids are scored one by one.
@@ -37,8 +38,10 @@ SHARED_ORDER = 1
 BUCKET_ROWS = 20_000
 MOST_GROUPS = 12
 FREQUENT_WORDS = 100_000
+FREQUENT_GRAMS = 1_000_000
 HELD_WORDS = 500_000
-BLANK, END = 32, 10  # close a word; end a text, in the place of a word's first byte
+PIECE = 1 << 20  # bytes whose contexts are held at a time
+END = 10  # ends a text, in the place of a word's first byte
 SYMBOLS = 257
 
 
@@ -46,69 +49,73 @@ def _hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-def word_counts(texts: DataFrame, groups: int) -> DataFrame:
-    """All distinct words of ``texts`` (text, group) with their count c in the training texts,
-    and by group as c0, c1, ...; the group of other texts is null."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """All distinct words of ``texts`` (text, group) with their count c in the training texts;
+    the group of other texts is null."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [Counter() for _ in range(groups + 1)]
+        held = Counter(), Counter()
 
         def out() -> Iterator[pa.RecordBatch]:
-            for group, words in enumerate(held):
+            for trained, words in enumerate(held):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(words), pa.binary()), pa.array(map(_hash, words), pa.int64()),
-                     pa.array([group] * len(words), pa.int64()), pa.array(words.values(), pa.int64())],
-                    names=["word", "hash", "group", "n"])
+                     pa.array([n * trained for n in words.values()], pa.int64())],
+                    names=["word", "hash", "n"])
 
         for batch in batches:
             for text, group in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held[groups if group is None else group].update((text or b"").lower().split())
+                held[group is not None].update((text or b"").lower().split())
                 if sum(map(len, held)) > HELD_WORDS:
                     yield from out()
-                    held = [Counter() for _ in range(groups + 1)]
+                    held = Counter(), Counter()
         yield from out()
 
-    found = texts.mapInArrow(count, "word binary, hash long, group long, n long")
-    of = lambda keep: F.sum(F.when(keep, F.col("n")).otherwise(0))
-    return found.groupBy("word", "hash").agg(
-        of(F.col("group") < groups).alias("c"), *[of(F.col("group") == g).alias(f"c{g}") for g in range(groups)]
-    )
-
-
-def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the words and their closing blanks: the context and the byte in one
-    number, the place in the word (up to ORDER), and the word."""
-    size = np.array([len(w) + 1 for w in words])
-    data = np.frombuffer(b"".join(w + b" " for w in words), np.uint8).astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), size)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
-    key = data.copy()
-    for back in range(1, ORDER + 1):
-        key[back:] |= np.where(place[back:] >= back, data[:-back], 0).astype(np.uint64) << np.uint64(8 * back)
-    return key, np.minimum(place, ORDER), word
-
-
-def gram_counts(words: DataFrame, texts: list[int]) -> DataFrame:
-    """Each byte in its longest context, with its count in every group: gram, c0, c1, ...
-
-    Bytes of words that no training text has are there too, to be priced. ``texts`` are the
-    groups' numbers of texts, which count the ends.
+    found = texts.mapInArrow(count, "word binary, hash long, n long")
+    return found.groupBy("word", "hash").agg(F.sum("n").alias("c"))
+
+
+def contexts(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every byte of the texts, piece by piece: the context and the byte in one number, and
+    the text's place in the list. Contexts begin with the text."""
+    coded = [b" ".join([*(t or b"").lower().split(), bytes([END])]) for t in texts]
+    size = np.array([len(c) for c in coded], np.int64)
+    ends = np.cumsum(size)
+    starts = ends - size
+    data = np.frombuffer(b"".join(coded), np.uint8)
+    for low in range(0, len(data), PIECE):
+        high, before = min(low + PIECE, len(data)), min(low, ORDER)
+        part = data[low - before : high].astype(np.uint64)
+        key = part.copy()
+        for back in range(1, ORDER + 1):
+            key[back:] |= part[:-back] << np.uint64(8 * back)
+        for place in range(ORDER):
+            at = starts[size > place] + place - low + before
+            key[at[(at >= 0) & (at < len(key))]] &= np.uint64((1 << 8 * (place + 1)) - 1)
+        yield key[before:], np.repeat(np.arange(len(size)), np.clip(ends, low, high) - np.clip(starts, low, high))
+
+
+def gram_counts(texts: DataFrame, groups: int) -> DataFrame:
+    """Each byte of ``texts`` (text, group) in its longest context: gram, times (how often it is
+    there) and its count in every group's training texts, c0, c1, ...
+
+    Bytes that no training text has are there too, to be priced.
     """
-    names = [f"c{g}" for g in range(len(texts))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                key, _, word = _contexts(batch.column(0).to_pylist())
-                grams, at = np.unique(key, return_inverse=True)
-                n = [np.bincount(at, c.to_numpy()[word]).astype(np.int64) for c in batch.columns[1:]]
-                yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), *map(pa.array, n)], names=["gram", *names])
-
-    found = words.select("word", *names).mapInArrow(count, ", ".join(f"{c} long" for c in ["gram", *names]))
-    ends = words.sparkSession.range(1).select(
-        F.lit(END).cast("long").alias("gram"), *[F.lit(max(n, 1)).cast("long").alias(c) for c, n in zip(names, texts, strict=True)]
-    )
-    return found.unionByName(ends).groupBy("gram").agg(*[F.sum(c).alias(c) for c in names])
+            group = np.array([groups if g is None else g for g in batch.column(1).to_pylist()], np.int64)
+            for key, text in contexts(batch.column(0).to_pylist()):
+                of = group[text]
+                for g in np.unique(of):
+                    grams, n = np.unique(key[of == g], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(grams.astype(np.int64)), pa.array(np.full(len(n), g)), pa.array(n.astype(np.int64))],
+                        names=["gram", "group", "n"])
+
+    found = texts.mapInArrow(count, "gram long, group long, n long")
+    of = lambda g: F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0))
+    return found.groupBy("gram").agg(F.sum("n").alias("times"), *[of(g).alias(f"c{g}") for g in range(groups)])
 
 
 def trie(grams: np.ndarray, n: np.ndarray, shared: list[dict] | None = None, longest: int = ORDER) -> list[dict]:
@@ -169,7 +176,7 @@ def byte_scores(levels: list[dict], key: np.ndarray) -> np.ndarray:
         gain = np.where(hit, 2 * level["counts"][at] - 1, np.where(kinds > 0, kinds, 1)) / room
         out[open_] += np.where(known, np.log10(gain), 0)
         longer, open_ = context[~hit], open_[~hit]
-    rest = np.where(longer >= 0, SYMBOLS - levels[0]["kinds"][longer], SYMBOLS)
+    rest = SYMBOLS - levels[0]["kinds"][longer] if levels else SYMBOLS
     out[open_] -= np.log10(np.maximum(rest, 1))
     return out[back]
 
@@ -186,7 +193,8 @@ def _least_count(rows: DataFrame, count: str, most: int) -> int:
 
 
 def gram_scores(grams: DataFrame, groups: int) -> DataFrame:
-    """log10 probability of each byte in its context by the trie of every group: gram, w0, ..."""
+    """log10 probability of each byte in its context by the trie of every group: gram, times,
+    w0, w1, ..."""
     pair = F.lit((1 << 8 * (SHARED_ORDER + 1)) - 1)
     names, costs = [f"c{g}" for g in range(groups)], [f"w{g}" for g in range(groups)]
     short, *counts = numbers(
@@ -197,29 +205,16 @@ def gram_scores(grams: DataFrame, groups: int) -> DataFrame:
     def price(bucket: pa.Table) -> pa.Table:
         gram = bucket["gram"].to_numpy()
         levels = [trie(gram, bucket[c].to_numpy(), shared) for c, shared in zip(names, sent.value, strict=True)]
-        return pa.table([bucket["gram"], *[pa.array(byte_scores(x, gram.astype(np.uint64))) for x in levels]], ["gram", *costs])
+        scores = [pa.array(byte_scores(x, gram.astype(np.uint64))) for x in levels]
+        return pa.table([bucket["gram"], bucket["times"], *scores], ["gram", "times", *costs])
 
     buckets = grams.count() // BUCKET_ROWS + 1
     last = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
     return grams.groupBy(F.pmod(F.xxhash64(last), F.lit(buckets)).alias("bucket")).applyInArrow(
-        price, "gram long, " + ", ".join(f"{w} double" for w in costs)
+        price, "gram long, times long, " + ", ".join(f"{w} double" for w in costs)
     )
 
 
-def word_scores(words: DataFrame, grams: DataFrame) -> DataFrame:
-    """The sums of ``grams``' scores over the bytes of each word: hash, w0, w1, ..."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                key, _, word = _contexts(batch.column(0).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(batch.column(1).to_numpy()[word]), pa.array(key.astype(np.int64))], names=["hash", "gram"])
-
-    read_words = words.select("word", "hash").mapInArrow(read, "hash long, gram long")
-    return read_words.join(grams, "gram").groupBy("hash").agg(*[F.sum(w).alias(w) for w in grams.columns[1:]])
-
-
 def score(
     docs: DataFrame, training: Column, group: str | None = None, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -237,58 +232,77 @@ def score(
     groups = len(texts)
     number = F.coalesce(F.array_position(F.array(*map(F.lit, names[:-1])), kind) if names[1:] else F.lit(0), F.lit(0))
     number = F.when(number > 0, number - 1).otherwise(groups - 1)
-    words = written(
-        word_counts(docs.select(F.col(text).cast("binary"), F.when(training, number.cast("long"))), groups), "words"
-    )
+    texts_of = docs.select(F.col(text).cast("binary"), F.when(training, number.cast("long")))
+    words = written(word_counts(texts_of), "words")
     total, kinds = words.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     total, kinds = total + n_texts, kinds + (n_texts > 0)
     costs = [f"w{g}" for g in range(groups)]
-    grams = written(gram_scores(written(gram_counts(words, texts), "grams"), groups), "gram-scores")
+    grams = written(gram_scores(written(gram_counts(texts_of, groups), "grams"), groups), "gram-scores")
     unigram = F.log10((F.col("c") + 0.5) / F.lit(total + 0.5 * (kinds + 1)))
-    priced = written(
-        words.select("word", "hash", "c").join(word_scores(words, grams), "hash").withColumn("base", unigram), "word-scores"
-    )
-    sums = [*costs, "base"]
+    priced = words.select("word", "hash", "c", unigram.alias("base"))
     head = F.col("c") >= max(1, _least_count(priced, "c", FREQUENT_WORDS))
-    frequent = priced.where(head).select("word", *sums).toPandas()
-    known = spark.sparkContext.broadcast(
-        (frequent["word"].map(bytes).tolist(), np.vstack([frequent[sums].to_numpy(float), np.zeros((1, groups + 1))]))
+    frequent = priced.where(head).select("word", "base").toPandas()
+    known = spark.sparkContext.broadcast((frequent["word"].map(bytes).tolist(), np.append(frequent["base"].to_numpy(float), 0)))
+    often = F.col("times") >= _least_count(grams, "times", FREQUENT_GRAMS)
+    # Contexts of this length are exact as floating-point numbers.
+    frequent_grams = numbers(grams.where(often).select("gram", *costs), np.float64)
+    frequent_grams = frequent_grams[:, np.argsort(frequent_grams[0])]
+    # The last row stands for all that are not in the table.
+    sent = spark.sparkContext.broadcast(
+        (np.append(frequent_grams[0].astype(np.uint64), np.uint64(2**64 - 1)), np.vstack([frequent_grams[1:].T, np.zeros((1, groups))]))
     )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, values = known.value
+        words, base = known.value
+        keys, values = sent.value
         place = {w: i for i, w in enumerate(words)}
         for batch in batches:
+            texts = batch.column(2).to_pylist()
             size, found, rare = [], [], []
-            for text in batch.column(2).to_pylist():
+            for text in texts:
                 tokens = (text or b"").lower().split()
                 at = np.fromiter((place.get(w, -1) for w in tokens), np.int64, len(tokens))
                 size.append(len(tokens))
-                found.append(values[at].sum(0))
+                found.append(base[at].sum())
                 rare.append([(_hash(w), n) for w, n in Counter(tokens[i] for i in np.flatnonzero(at < 0)).items()])
-            found = np.array(found).reshape(-1, groups + 1)
+            sums = np.zeros((len(texts), groups))
+            missed, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for key, text in contexts(texts):
+                at = np.searchsorted(keys, key)
+                at[keys[at] != key] = len(keys) - 1
+                first = np.flatnonzero(np.diff(text, prepend=-1))
+                sums[text[first]] += np.add.reduceat(values[at], first)
+                miss = at == len(keys) - 1
+                missed.append(key[miss])
+                owner.append(text[miss])
+            offsets = np.searchsorted(np.concatenate(owner), np.arange(len(texts) + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(size, pa.int64()),
-                 *[pa.array(found[:, i]) for i in range(groups + 1)],
-                 pa.array([[{"hash": h, "times": n} for h, n in r] for r in rare], _RARE)],
-                names=["doc_id", "trained", "n", *sums, "rare"])
+                 *[pa.array(sums[:, g]) for g in range(groups)], pa.array(found, pa.float64()),
+                 pa.array([[{"hash": h, "times": n} for h, n in r] for r in rare], _RARE),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(missed).astype(np.int64)))],
+                names=["doc_id", "trained", "n", *costs, "base", "rare", "grams"])
 
     rows = docs.select(F.col(doc_id).cast("long"), training, F.col(text).cast("binary"))
     doubles = ", ".join(f"{w} double" for w in costs)
-    schema = f"doc_id long, trained boolean, n long, {doubles}, base double, rare array<struct<hash: long, times: long>>"
+    schema = (f"doc_id long, trained boolean, n long, {doubles}, base double, "
+              "rare array<struct<hash: long, times: long>>, grams array<long>")
     parts = written(rows.mapInArrow(add, schema).withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     rare = (
-        parts.select("row", F.inline("rare")).join(priced.select("hash", "c", *sums), "hash").groupBy("row")
-        .agg(*[F.sum(F.col("times") * F.col(x)).alias(f"rare_{x}") for x in sums],
+        parts.select("row", F.inline("rare")).join(priced.select("hash", "c", "base"), "hash").groupBy("row")
+        .agg(F.sum(F.col("times") * F.col("base")).alias("rare_base"),
              F.sum(F.when(F.col("c") == 0, F.col("times")).otherwise(0)).alias("unseen"))
     )
-    ends = grams.where(F.col("gram") == END).select(*costs).first()
+    rare_grams = (
+        parts.select("row", F.explode("grams").alias("gram")).join(grams, "gram").groupBy("row")
+        .agg(*[F.sum(w).alias(f"rare_{w}") for w in costs])
+    )
     prior = [np.log10(max(n, 1) / max(n_texts, 1)) for n in texts]
-    whole = {x: F.col(x) + F.coalesce(f"rare_{x}", F.lit(0.0)) for x in sums}
-    each = F.array(*[whole[w] + F.lit(float(e + p)) for w, e, p in zip(costs, ends, prior, strict=True)])
+    whole = {x: F.col(x) + F.coalesce(f"rare_{x}", F.lit(0.0)) for x in [*costs, "base"]}
+    each = F.array(*[whole[w] + F.lit(float(p)) for w, p in zip(costs, prior, strict=True)])
     average = F.aggregate("each", F.lit(0.0), lambda s, x: s + F.pow(F.lit(10.0), x - F.array_max("each")))
     end_base = F.log10(F.lit((n_texts + 0.5) / (total + 0.5 * (kinds + 1))))
-    return parts.drop("rare").join(rare, "row", "left").withColumn("each", each).select(
+    return parts.drop("rare", "grams").join(rare, "row", "left").join(rare_grams, "row", "left").withColumn("each", each).select(
         "doc_id", "trained", (F.col("n") + 1).alias("n_tokens"),
         (F.col("n") + int(n_texts > 0) - F.coalesce("unseen", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

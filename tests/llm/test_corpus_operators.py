@@ -180,29 +180,37 @@ def test_prediction_is_a_distribution_and_counts_are_exact(docs, rows, none):
     assert sorted(((r.doc_id, r.n_tokens, r.n_known) for r in got), key=str) == want
     assert all(r.score < 0 and r.base_score < 0 for r in got)
     assert prediction.score(none, F.lit(True)).count() == 0
-    grams, _, _ = prediction._contexts([b"kara", b"kami", b"lo"])
-    keys, n = np.unique(grams, return_counts=True)
-    levels = prediction.trie(np.append(keys, np.uint64(prediction.END)), np.append(n, 2))
-    for context in (b"", b"k", b"ka", b"xka", b"zz"):
+    keys, n = np.unique(_grams("kara kami lo"), return_counts=True)
+    levels = prediction.trie(keys, n)
+    for context in (b"", b"k", b"ka", b"xka", b"zz", b"ra ka"):
         key = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         assert 0.95 < (10 ** prediction.byte_scores(levels, key)).sum() < 1 + 1e-9
 
 
-def test_buckets_of_the_trie_score_like_the_whole(docs, rows, monkeypatch):
-    monkeypatch.setattr(prediction, "BUCKET_ROWS", 20)
+def _grams(text):
+    """Each byte of a text with the five before it, as one number."""
+    coded = b"".join(w + b" " for w in (text or "").lower().encode().split()) + b"\n"
+    return np.array([int.from_bytes(coded[max(0, i - 5) : i + 1], "big") for i in range(len(coded))], np.uint64)
+
+
+def test_texts_are_scored_by_contexts_across_words(docs, rows, monkeypatch):
+    for name, size in {"BUCKET_ROWS": 20, "FREQUENT_GRAMS": 500, "PIECE": 1000}.items():
+        monkeypatch.setattr(prediction, name, size)
     got = prediction.score(docs, F.coalesce(F.col("doc_id") % 5 != 1, F.lit(True))).collect()
-    split = lambda text: (text or "").lower().encode().split()
-    training = [split(t) for i, t, *_ in rows if i is None or i % 5 != 1]
-    grams, _, _ = prediction._contexts([w for words in training for w in words])
-    keys, n = np.unique(np.append(grams, np.full(len(training), prediction.END, np.uint64)), return_counts=True)
-    levels = prediction.trie(keys, n)
-    end = prediction.byte_scores(levels, np.array([prediction.END], np.uint64))[0]
-    texts = {i: split(t) for i, t, *_ in rows}
+    training = [_grams(t) for i, t, *_ in rows if i is None or i % 5 != 1]
+    levels = prediction.trie(*np.unique(np.concatenate(training), return_counts=True))
+    texts = {i: t for i, t, *_ in rows}
     for r in got:
         if r.doc_id is not None:
-            words = texts[r.doc_id]
-            want = end + (prediction.byte_scores(levels, prediction._contexts(words)[0]).sum() if words else 0)
-            assert math.isclose(r.score, want, rel_tol=1e-9)
+            assert math.isclose(r.score, prediction.byte_scores(levels, _grams(texts[r.doc_id])).sum(), rel_tol=1e-9)
+
+
+def test_word_order_changes_the_score(spark):
+    data = [(i, "one two three four five") for i in range(20)] + [(90, "one two three four five"), (91, "four one five three two")]
+    frame = spark.createDataFrame(data, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in prediction.score(frame, F.col("doc_id") < 50).collect()}
+    assert got[90] > got[91] + 1
+    assert prediction.score(frame, F.lit(False)).where("score < 0").count() == len(data)
 
 
 def test_languages_are_told_apart(spark):
