@@ -4,7 +4,8 @@ Numbers and dates are validated (Luhn digit of cards, octets of IP addresses, ra
 social security numbers, calendar dates), then permuted by a keyed Feistel network within
 the valid values of their format: equal values get equal pseudonyms in every document,
 different ones stay different, and punctuation stays. E-mail addresses and secrets become
-keyed letters and digits of the same length. Text that fails validation is left alone.
+keyed letters and digits of the same length. Text that fails validation is left alone. Cards
+are also found next to other numbers, such as a count before or a security code after them.
 
 A null text stays null; other columns and repeated rows are untouched. The key is a secret of
 the caller: the same key links documents of different runs.
@@ -24,7 +25,14 @@ DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0\d|1[0-2])-[0-3]\d(?![\d-])"
 SSN = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![A-Za-z0-9])\d(?:[ -]?\d){12,18}(?![A-Za-z0-9])"
+# Numbers in a row, up to the next value of another kind; cards are looked for among them.
+NUMBER = r"\d{1,19}+(?![A-Za-z0-9])"
+CARD = (
+    rf"(?<![A-Za-z0-9])(?=\d(?:[ -]?\d){{12}}){NUMBER}"
+    rf"(?:[ -](?!{'|'.join((EMAIL, DATE, SSN, IP, PHONE))}){NUMBER})*+"
+)
+USUAL_CARD = r"^[ -]?(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})$"
+ANY_CARD = r"^(?:[ -]?\d){13,19}$"
 SECRET = (
     r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"
     r"|sk-[A-Za-z0-9]{20,64})(?![A-Za-z0-9])"
@@ -90,6 +98,51 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda s, d: s + d) % 10
 
 
+def _valid_card(value: Column, pattern: str = ANY_CARD) -> Column:
+    return value.rlike(pattern) & (luhn_sum(_bare(value)) == 0)
+
+
+def _card_pieces(run: Column) -> Column:
+    """Numbers in a row, cut before and after each valid card.
+
+    A card in one of the usual groupings goes before others that overlap with it.
+    """
+    def cut(parts: Column) -> Column:
+        n = F.size(parts)
+        joined = lambda i, end: F.array_join(F.slice(parts, i, end - i), "")
+
+        def ends(pattern: str) -> Column:
+            """For each number, where a card that begins there ends (null: none does)."""
+            after = lambda i: F.sequence(i + 1, F.least(i + 19, n + 1))
+            return F.transform(F.sequence(F.lit(1), n), lambda i: F.get(
+                F.filter(after(i), lambda end: _valid_card(joined(i, end), pattern)), F.lit(0)))
+
+        def cuts(usual: Column, other: Column) -> Column:
+            def add(state: Column, i: Column) -> Column:
+                end = F.element_at(other, i)
+                free = ~F.exists(F.slice(usual, i + 1, end - i - 1), lambda e: e.isNotNull())
+                end = F.coalesce(F.element_at(usual, i), F.when(end.isNotNull() & free, end))
+                return F.when(
+                    (i >= state["next"]) & end.isNotNull(),
+                    F.struct(end.alias("next"), F.concat(state["cuts"], F.array(i, end)).alias("cuts")),
+                ).otherwise(state)
+
+            start = F.struct(F.lit(1).alias("next"), F.array(F.lit(1)).alias("cuts"))
+            return F.concat(F.aggregate(F.sequence(F.lit(1), n), start, add)["cuts"], F.array(n + 1))
+
+        def pieces(at: Column) -> Column:
+            return F.transform(F.sequence(F.lit(1), F.size(at) - 1), lambda k: joined(F.element_at(at, k), F.element_at(at, k + 1)))
+
+        return let(ends(USUAL_CARD), lambda usual: let(ends(ANY_CARD), lambda other: let(cuts(usual, other), pieces)))
+
+    alone = _valid_card(run) | ~run.rlike("[ -]")
+    return F.when(alone, F.array(run)).otherwise(let(F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), F.lit(0)), cut))
+
+
+def _cards(run: Column, key: str) -> Column:
+    return F.array_join(F.transform(_card_pieces(run), lambda piece: _card(piece, key)), "")
+
+
 def _card(value: Column, key: str) -> Column:
     """The first digit (the kind of card) stays, the last one makes the number valid."""
     def permuted(digits: Column) -> Column:
@@ -100,7 +153,7 @@ def _card(value: Column, key: str) -> Column:
         checked = let(
             body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0")))) % 10).cast("string"))
         )
-        return F.when(luhn_sum(digits) == 0, let(checked, lambda d: _formatted(value, d))).otherwise(value)
+        return F.when(_valid_card(digits), let(checked, lambda d: _formatted(value, d))).otherwise(value)
 
     return let(_bare(value), permuted)
 
@@ -181,7 +234,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(SSN), _ssn(value, key))
         .when(whole(IP), _ip(value, key))
         .when(whole(PHONE), _phone(value, key))
-        .when(whole(CARD), _card(value, key))
+        .when(whole(rf"{NUMBER}(?:[ -]{NUMBER})*+"), _cards(value, key))
         .otherwise(F.substring(_drawn(value, key, "secret"), F.lit(1), F.length(value)))
     )
 

@@ -140,6 +140,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert not any(x in new for x in ("1111", "10.2.3.4", "1987-02-28", "123-4567", "a.b@mail"))
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    card = "4111 1111 1111 1111"  # made up for the test, as are all values here
+    texts = [card, f"{card} 123", f"2 {card}", f"2024 {card} 12 345", f"{card} {card}", "4111111111111111 123", f"7 {card} 555-123-4567",
+             f"{card} 1987-02-28", f"{card} 2nd", "1 " * 20_000 + card, "4111 1111 1111 1112 123", "0123456789" * 4]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymize(data, "key", count="n").collect()}
+    new = got[0].text
+    assert new != card
+    assert [got[i].text for i in range(1, 6)] == [f"{new} 123", f"2 {new}", f"2024 {new} 12 345", f"{new} {new}", new.replace(" ", "") + " 123"]
+    assert got[6].text.startswith(f"7 {new} ") and "123-4567" not in got[6].text
+    assert got[7].text.startswith(f"{new} ") and "1987-02-28" not in got[7].text
+    assert got[8].text == f"{new} 2nd" and card not in got[9].text
+    assert got[10].text == texts[10] and got[11].text != texts[11]
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(7 * 11).select(
         pseudonyms.feistel(F.floor(F.col("id") / 11), F.col("id") % 11, F.lit(7), F.lit(11), "key", "test").alias("p")
