@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersnap.functions.envelopes import json_kind, partnerships
+from countersnap.functions.envelopes import json_kind
 from countersnap.functions.time import MADRID, day_key, utc_date
 from countersnap.operators.ingest import classify, stamped_rows
 from countersnap.plans import inputs
+from countersnap.schema import PARTNER_STATUS_COLUMNS
 from countersnap.session import run_folder, shared_root
 from countersnap.sinks import files, landing
 
@@ -28,9 +29,8 @@ def envelope_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _partnership_elements(spark: SparkSession, folder: str) -> DataFrame:
     classified = classify(inputs.envelopes(spark, folder))
-    items = partnerships(F.col("v"), F.col("body"))
     return classified.where("http_status = 200").select(
-        "response_id", "account_ref", "fetched_at", F.explode(items).alias("e")
+        "response_id", "account_ref", "fetched_at", F.explode("items").alias("e")
     )
 
 
@@ -140,7 +140,7 @@ def ingest_partner_status(spark: SparkSession, folder: str, root: str | None = N
     """Land the saved responses into a landing table and return its rows."""
     root = root or run_folder(spark, "landing")
     ingest(spark, inputs.envelopes(spark, folder), root)
-    return landing.read_landing(spark, root)
+    return landing.read_landing(spark, root).select(*PARTNER_STATUS_COLUMNS)
 
 
 def batch_record_report(spark: SparkSession, root: str) -> DataFrame:
@@ -165,4 +165,4 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str, root: str | None
     ingest(spark, envelopes, root, max_batches=step)
     land_batches(spark, envelopes, pending_batches(spark, envelopes, root, step), root)
     ingest(spark, envelopes, root)
-    return landing.read_landing(spark, root)
+    return landing.read_landing(spark, root).select(*PARTNER_STATUS_COLUMNS)

@@ -145,8 +145,8 @@ def key_day(key: Column) -> Column:
 
 
 def key_epoch(key: Column) -> Column:
-    """The epoch seconds in a landing key's file name ``<epoch>_<n>.parquet``, else null."""
-    return F.regexp_extract(key, r"(?:^|/)(\d+)_\d+\.parquet$", 1).try_cast("bigint")
+    """The epoch seconds in a landing key's last part ``<epoch>_<n>[.parquet]``, else null."""
+    return F.regexp_extract(key, r"(?:^|/)(\d+)_\d+(?:\.parquet)?$", 1).try_cast("bigint")
 
 
 def landing_key_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,17 @@ SNAPSHOT_SCHEMA = T.StructType(
 
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
 
-# Rows of the landing table written by the ingest.
+# What identifies and describes one ingested partnership.
+PARTNER_STATUS_COLUMNS = [
+    "response_id",
+    "item_index",
+    *[f.name for f in PARTNERSHIP_FIELDS],
+    "ingestion_ts",
+    "ingest_day",
+]
+
+# Rows of the landing table written by the ingest. ``other_members`` holds, as JSON text, the
+# members of the partnership that have no column here.
 LANDED_SCHEMA = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
@@ -68,7 +78,10 @@ LANDED_SCHEMA = T.StructType(
     ]
     + PARTNERSHIP_FIELDS
     + [
+        T.StructField("other_members", T.StringType()),
         T.StructField("ingestion_ts", T.TimestampType()),
+        T.StructField("landing_key", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
         T.StructField("ingest_day", T.StringType()),
     ]
 )

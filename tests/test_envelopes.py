@@ -227,11 +227,44 @@ def test_ledger_reports_records_per_batch(spark, small, tmp_path):
     assert set(ledger) == {r["response_id"] for r in _responses(small)}
 
 
-def test_bodies_too_large_for_one_variant_land_the_same_rows(spark, small):
+ODD_BODIES = [
+    # Made-up bodies: text or a second value after the object, single quotes, a number JSON lacks.
+    ('{"partnerships": [{"id": "a"}]} ok', "invalid_json"),
+    ('{"partnerships": [{"id": "a"}]}{"partnerships": []}', "invalid_json"),
+    ('{"partnerships": [{"id": "a"}]},{}', "invalid_json"),
+    ("{'partnerships': [{'id': 'a'}]}", "invalid_json"),
+    ('{"partnerships": [{"id": NaN}]}', "invalid_json"),
+    ("", "invalid_json"),
+    (None, "invalid_json"),
+    ("[1]", "not_object"),
+    (' {"partnerships": [{"id": "a"}]}\n', None),
+    ('{"partnerships": null, "partnerships": [{"id": "a", "id": "b", "x": {"y": 1, "y": 2}}]}', None),
+    ('{"partnerships": [1], "partnerships": []}', "empty"),
+    ('{"partnerships": [1], "partnerships": null}', "null"),
+    ('{"total": 1, "total": 2}', "missing"),
+]
+
+
+def test_only_whole_json_texts_land_and_last_members_count(spark):
+    from countersnap.operators.ingest import classify, stamped_rows
+
+    rows = [(i, "2024-01-01 23:30:00", 200, body) for i, (body, _) in enumerate(ODD_BODIES)]
+    saved = spark.createDataFrame(rows, "response_id long, fetched_at string, http_status int, body string")
+    classified = classify(saved.withColumn("fetched_at", saved["fetched_at"].cast("timestamp")))
+    assert {r["response_id"]: r["reason"] for r in classified.collect()} == dict(enumerate(r for _, r in ODD_BODIES))
+    landed = stamped_rows(classified).orderBy("response_id").collect()
+    assert [(r["response_id"], r["id"], r["other_members"]) for r in landed] == [(8, "a", None), (9, "b", '{"x":{"y":2}}')]
+    assert [r["landing_key"] for r in landed] == ["20240102/1704151800_8", "20240102/1704151800_9"]
+
+
+def test_bodies_without_a_variant_land_the_same_rows(spark, small):
     from pyspark.sql import functions as F
 
+    from countersnap.functions.envelopes import partnerships, reread
     from countersnap.operators.ingest import classify, stamped_rows
 
-    read = classify(spark.read.parquet(f"{small}/partner_envelopes.parquet"))
-    split = read.withColumn("v", F.lit(None).cast("variant"))
-    assert Counter(_spark_landed(stamped_rows(split))) == Counter(_spark_landed(stamped_rows(read)))
+    saved = spark.read.parquet(f"{small}/partner_envelopes.parquet")
+    again = saved.withColumn("again", reread(F.col("body"), F.lit(None).cast("variant")))
+    again = again.withColumns({"items": partnerships(F.lit(None).cast("variant"), F.col("again")), "reason": F.expr(
+        "case when http_status <> 200 then 'http_error' when again is null then 'invalid_json' else again.reason end")})
+    assert Counter(_spark_landed(stamped_rows(again))) == Counter(_spark_landed(stamped_rows(classify(saved))))
