@@ -6,16 +6,17 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countersnap.plans import history, maintenance, report, timeline
 from countersnap.schema import SNAPSHOT_COLUMNS
-from countersnap.sinks import files
+from countersnap.sinks import files, parts
 from countersnap.sinks.compaction import (
+    add_new_files,
     compact,
-    compact_incrementally,
     compacted,
-    incrementally_compacted,
     read_landing_tree,
+    stage_new_files,
 )
 from countersnap.sinks.publish import PublishCheckFailed, current_version, publish, stage
 from countersnap.sinks.state import merge_batches, read_state
@@ -104,14 +105,46 @@ def test_failed_check_publishes_nothing(spark, snaps, tmp_path):
 
 
 def test_incremental_compaction_adds_each_file_once(spark, snaps, tmp_path):
-    prefix, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "cp")
+    prefix, table = str(tmp_path / "landing"), str(tmp_path / "table")
     for i, keys in enumerate(waves(snaps, 3)):
         land(snaps, prefix, keys)
-        if i == 1:
-            compact_incrementally(spark, prefix, table, checkpoint, files_per_batch=3, stop_after_batches=1)
-        compact_incrementally(spark, prefix, table, checkpoint, files_per_batch=40)
-    compact_incrementally(spark, prefix, table, checkpoint)
-    assert bag(incrementally_compacted(spark, table)) == bag(snaps)
+        if i == 1:  # a run that stops before it lists what it wrote
+            assert stage_new_files(spark, prefix, table, 3)
+        add_new_files(spark, prefix, table, files_per_step=40)
+    before = parts.listed(spark, table)
+    add_new_files(spark, prefix, table)
+    assert parts.listed(spark, table) == before
+    assert bag(parts.read(spark, table)) == bag(snaps)
+
+
+# Made-up files of a feed that adds fields and changes number types.
+FEED = [
+    ("id string, n struct<a:long>", [("1", (2**60 + 1,))]),
+    ("id string, n struct<a:long,b:string>, more array<long>", [("2", (3, "x"), [1]), ("3", None, None)]),
+    ("id string, n struct<a:double>, more array<double>", [("4", (5.0,), [1.5, None])]),
+    ("n struct<a:int>, flag boolean, none void", [((7,), True, None)]),
+]
+
+
+def test_growing_table_widens_and_keeps_added_rows(spark, tmp_path):
+    prefix, table, once = (str(tmp_path / name) for name in ("landing", "table", "once"))
+    for i, (schema, rows) in enumerate(FEED):
+        df = spark.createDataFrame(rows, schema)
+        df.drop("none").coalesce(1).write.parquet(f"{prefix}/batch={i}")
+        listed = parts.listed(spark, table)
+        add_new_files(spark, prefix, table)
+        assert parts.listed(spark, table)[: len(listed)] == listed
+    add_new_files(spark, prefix, once)
+    got = parts.read(spark, table)
+    assert got.schema["n"].dataType.simpleString() == "struct<a:double,b:string>"
+    assert {f.name for f in got.schema} == {"id", "n", "more", "flag"}
+    wanted = T.StructType.fromDDL("id string, n struct<a:long,b:string>, more array<long>, flag boolean, new date")
+    rows = sorted(map(_h, parts.read(spark, table, wanted).collect()), key=str)
+    assert rows == sorted([
+        ("1", (2**60 + 1, None), None, None, None), ("2", (3, "x"), (1,), None, None), ("3", None, None, None, None),
+        ("4", (5, None), (1, None), None, None), (None, (7, None), None, True, None),
+    ], key=str)
+    assert sorted(map(_h, parts.read(spark, once, wanted).collect()), key=str) == rows
 
 
 def test_history_by_day_keeps_rows_and_types_the_day(spark, small, tmp_path):
