@@ -64,8 +64,19 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return str(data)
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (a staging copy); never an input or a setting."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
+_made: set[str] = set()
+
+
+def made(path: str) -> str:
+    """Note that this run created the folder ``path``, which allows it to delete the folder."""
+    _made.add(path)
+    return path
 
+
+def delete_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this run created it itself; others are left to the storage's own rules."""
+    if path not in _made:
+        return False
+    fs, p = _fs_path(spark, path)
+    _made.discard(path)
+    return bool(fs.delete(p, True))
