@@ -10,10 +10,10 @@ Outputs:
 
 * the envelope ingest appends to the landing table through the same idempotent steps as
   the batch ingest, so a replayed micro-batch lands nothing twice;
-* the aggregations publish their complete result as a new version of a table after every
-  micro-batch (see :mod:`countersnap.sinks.publish`); readers always see one whole result.
-  No watermark is set: a late file updates the old keys it belongs to instead of being
-  dropped, at the price of keeping one state row per key.
+* the aggregations add the rows that a micro-batch changed to a table of parts (see
+  :mod:`countersnap.sinks.parts`); readers take the newest row of each key. A micro-batch therefore
+  writes what it touched, not the whole result. No watermark is set: a late file updates the
+  old keys it belongs to instead of being dropped, at the price of keeping one state row per key.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countersnap.functions.counters import pivot_columns
+from countersnap.operators.selection import pick_first
 from countersnap.operators.snapshots import by_client
 from countersnap.schema import SNAPSHOT_SCHEMA, report_columns
-from countersnap.sinks.publish import publish, read_published, stage
+from countersnap.sinks import parts
 
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -97,16 +98,34 @@ def run(
             raise
 
 
-def publisher(root: str) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler that publishes the batch's complete result as a new version."""
+# So many changes are kept side by side before they are folded into one part.
+CHANGES = 32
+
+
+def change_writer(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that adds the batch's changed rows, one per key, to the table at ``root``.
+
+    A micro-batch that is run again replaces what its first try wrote.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version, written = stage(batch, root)
-        publish(batch.sparkSession, root, version, written, written)
+        spark = batch.sparkSession
+        numbered = batch.withColumn("change", F.lit(batch_id).cast("long"))
+        before = [p for p in parts.listed(spark, root) if int(p["change"]) < batch_id]
+        notes = {"change": str(batch_id), "keys": ",".join(keys)}
+        parts.commit(spark, root, [*before, parts.write_part(numbered, root, **notes)])
+        if len(before) >= CHANGES:
+            parts.commit(spark, root, [parts.write_part(newest(spark, root), root, **notes)])
 
     return handle
 
 
+def newest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest row of each key, with the number of the micro-batch that wrote it (``change``)."""
+    keys = parts.listed(spark, root)[0]["keys"].split(",")
+    return pick_first(parts.read(spark, root), keys, [F.col("change").desc()])
+
+
 def ingest_stream(
     spark: SparkSession,
     source: str,
@@ -141,7 +160,7 @@ def batch_counts_stream(
         F.max("landed_at").alias("last_landed"),
         F.min("ingestion_ts").alias("ingestion_ts"),
     )
-    run(counts, publisher(root), checkpoint, "complete", stop_after_batches)
+    run(counts, change_writer(root, ["landing_key"]), checkpoint, "update", stop_after_batches)
 
 
 def latest_state_stream(
@@ -167,7 +186,7 @@ def latest_state_stream(
         ).alias("s")
     )
     state = latest.select("account_id", "s.trade_name", "s.status", "s.counters", "s.ingested_at")
-    run(state, publisher(root), checkpoint, "complete", stop_after_batches)
+    run(state, change_writer(root, ["account_id"]), checkpoint, "update", stop_after_batches)
 
 
 def daily_opening_stream(
@@ -187,9 +206,10 @@ def daily_opening_stream(
     )
     chosen = opening.select("client", "date", "s.ingested_at", "s.counters")
     wide = chosen.select("client", "ingested_at", "date", *pivot_columns(F.col("counters"), sources))
-    run(wide.select(*report_columns(sources)), publisher(root), checkpoint, "complete", stop_after_batches)
+    changed = wide.select(*report_columns(sources))
+    run(changed, change_writer(root, ["client", "date"]), checkpoint, "update", stop_after_batches)
 
 
 def published(spark: SparkSession, root: str) -> DataFrame:
-    """The last complete result published by a stream's micro-batches."""
-    return read_published(spark, root)
+    """The result of a stream's micro-batches so far: one row per key."""
+    return newest(spark, root).drop("change")

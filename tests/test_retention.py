@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countersnap.operators.report import daily_report
-from countersnap.plans import accounts, retention
+from countersnap.plans import accounts, maintenance, retention
 from countersnap.schema import REPORTED_SOURCES
 from countersnap.sinks import files, parts
 from support import diff_bags, duck_rows, rows_of, sql_text
@@ -21,7 +21,7 @@ def history(spark, odd, tmp_path):
     root = str(tmp_path / "history")
     rows = spark.read.parquet(f"{odd}/partner_snapshots.parquet")
     months = rows.withColumn("month", F.to_date(F.date_trunc("month", "landed_at")))
-    parts.commit(spark, root, parts.write_day_parts(months, root, "month"))
+    parts.commit(spark, root, parts.write_parts_by(months, root, "month", keep=False))
     return root
 
 
@@ -32,7 +32,7 @@ def test_purge_removes_rows_from_every_copy(spark, odd, history, tmp_path):
     retention.purge(spark, [history, copy])
     expected = duck_rows(odd, sql_text("purge_revoked_accounts"))
     for root in (history, copy):
-        assert diff_bags(rows_of(parts.read(spark, root).drop("month").collect()), expected) == ([], [])
+        assert diff_bags(rows_of(parts.read(spark, root).collect()), expected) == ([], [])
     after = {p["folder"] for p in parts.listed(spark, history)}
     assert after != before and not any(files.exists(spark, f"{history}/{folder}") for folder in before - after)
     retention.purge(spark, [history, copy])
@@ -52,7 +52,7 @@ def test_archive_keeps_later_reports(spark, odd, history):
     whole = parts.read(spark, history).checkpoint()
     retention.archive(spark, history, date(2024, 4, 8))
     stays, archived = parts.read(spark, history), parts.read(spark, history, table="archive")
-    assert diff_bags(rows_of(stays.drop("month").collect()), duck_rows(odd, sql_text("archive_old_snapshots"))) == ([], [])
+    assert diff_bags(rows_of(stays.collect()), duck_rows(odd, sql_text("archive_old_snapshots"))) == ([], [])
     assert Counter(rows_of(stays.unionByName(archived).collect())) == Counter(rows_of(whole.collect()))
     for as_of in (date(2024, 3, 10), date(2024, 4, 2)):
         days = [
@@ -65,6 +65,27 @@ def test_archive_keeps_later_reports(spark, odd, history):
     assert parts.listed(spark, history) == listed
 
 
+@pytest.mark.parametrize("limit", [1, 3000, 20_000, 10**9])
+def test_small_parts_are_merged_once(spark, odd, tmp_path, limit):
+    root = str(tmp_path / "history")
+    source = spark.read.parquet(f"{odd}/partner_snapshots.parquet")
+    rows = source.withColumn("file", F.xxhash64("landing_key") % 40).repartition("file")
+    written = parts.write_parts_by(rows, root, "file", keep=False)
+    parts.commit(spark, root, written)
+    parts.merge_small(spark, root, limit)
+    files_now = maintenance.part_summary(spark, root).collect()
+    sizes = sorted(r["rows"] for r in files_now)
+    assert sum(sizes) == source.count()
+    assert sum(r["landed_files"] for r in files_now) == source.select("landing_key").distinct().count()
+    assert len(sizes) == 1 or sizes[0] + sizes[1] > limit
+    untouched = {p["folder"] for p in written} & {r["file"] for r in files_now}
+    assert all(r["rows"] <= limit for r in files_now if r["file"] not in untouched)
+    assert Counter(rows_of(parts.read(spark, root).collect())) == Counter(rows_of(source.collect()))
+    listed = parts.listed(spark, root)
+    parts.merge_small(spark, root, limit)
+    assert parts.listed(spark, root) == listed
+
+
 @pytest.mark.parametrize("accountants", [1, 7, 12, 500])
 def test_portfolios_are_even(spark, medium, accountants):
     rows = accounts.balanced_client_portfolios(spark, medium, accountants).collect()
