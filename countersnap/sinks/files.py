@@ -64,6 +64,42 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return str(data)
 
 
+def _joining_fs(spark: SparkSession, path: str):
+    """The file system of ``path``, for local files the one without checksum files."""
+    fs, p = _fs_path(spark, path)
+    return (fs.getRawFileSystem() if fs.getUri().getScheme() == "file" else fs), p
+
+
+def can_join(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of ``path`` can join files without a task reading them."""
+    fs, p = _joining_fs(spark, path)
+    return bool(fs.hasPathCapability(p, "fs.capability.paths.concat"))
+
+
+def join_parts(spark: SparkSession, folder: str, head: str) -> None:
+    """Join the part files that this run wrote to ``folder``, in order and after the text
+    ``head``, into one. Who reads the folder meanwhile may miss rows, but sees none twice."""
+    fs, p = _joining_fs(spark, folder)
+    jvm, with_checksums = spark.sparkContext._jvm, _fs_path(spark, folder)[0]
+    at = lambda name: jvm.org.apache.hadoop.fs.Path(p, name)
+    parts = sorted(
+        ((s.getPath().getName(), s.getLen()) for s in fs.listStatus(p) if s.getPath().getName().startswith("part-"))
+    )
+    start = fs.create(at("_head"), True)
+    start.write(bytearray(head.encode("utf-8")))
+    start.close()
+    # Joining needs a target that exists and sources that are not empty.
+    fs.create(at("_joined"), True).close()
+    names = ["_head", *(name for name, size in parts if size)]
+    sources = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(names))
+    for i, name in enumerate(names):
+        sources[i] = at(name)
+    fs.concat(at("_joined"), sources)
+    for name in ["_head", *(name for name, _ in parts)]:
+        with_checksums.delete(at(name), False)
+    fs.rename(at("_joined"), at("part-00000.txt"))
+
+
 _made: set[str] = set()
 
 
