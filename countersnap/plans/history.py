@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countersnap.functions.time import UTC, utc_date
+from countersnap.operators.counters import pivot_array, pivot_grouped
 from countersnap.operators.daily import (
     account_days,
     account_openings,
@@ -21,7 +22,7 @@ from countersnap.operators.daily import (
     to_long,
     week_start,
 )
-from countersnap.operators.selection import pick_first
+from countersnap.operators.selection import pick_first, pick_first_tied
 from countersnap.operators.snapshots import account_id, by_account, has_account_and_instant, instant, trade_name
 from countersnap.plans import inputs
 from countersnap.plans.report import AS_OF
@@ -76,18 +77,16 @@ def day_over_day_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each account's opening counters from its previous observed day."""
     sources = inputs.sources(spark, folder)
     openings = account_openings(inputs.snapshots(spark, folder), sources)
-    long = to_long(openings, ["account_id", "date"], sources)
-    w = Window.partitionBy("account_id", "source").orderBy("date")
-    with_prev = long.select(
-        "account_id",
-        "date",
-        "source",
-        F.lag("date").over(w).alias("prev_date"),
-        F.lag("value").over(w).alias("prev_value"),
-        "value",
-    )
-    return with_prev.where(F.col("prev_date").isNotNull()).withColumn(
-        "delta", F.col("value") - F.col("prev_value")
+    w = Window.partitionBy("account_id").orderBy("date")
+    # The previous day is looked up on the wide rows, before they become one row per source.
+    with_prev = openings.select(
+        "account_id", "date", F.lag("date").over(w).alias("prev_date"),
+        F.lag(F.struct(*sources)).over(w).alias("prev"), *sources,
+    ).where(F.col("prev_date").isNotNull())
+    changes = [F.struct(F.lit(s).alias("source"), F.col("prev")[s].alias("prev_value"), F.col(s).alias("value")) for s in sources]
+    return with_prev.select("account_id", "date", "prev_date", F.inline(F.array(*changes))).select(
+        "account_id", "date", "source", "prev_date", "prev_value", "value",
+        (F.col("value") - F.col("prev_value")).alias("delta"),
     )
 
 
@@ -208,48 +207,51 @@ def latest_state_per_client(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's most recent snapshot overall, by instant, pivoted: the current backlog."""
     sources = inputs.sources(spark, folder)
     rows = by_account(
-        inputs.snapshots(spark, folder),
-        sources,
-        UTC,
-        extra=[trade_name().alias("trade_name"), F.col("status")],
+        inputs.snapshots(spark, folder), None, UTC, extra=[trade_name().alias("trade_name"), F.col("status")]
     )
-    tiebreak = ["trade_name", "status", *sources]
-    latest = pick_first(
-        rows, ["account_id"], [F.col("ingested_at").desc()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    # Only rows that share the latest instant are pivoted, to settle ties by their counters.
+    latest = pick_first_tied(rows, ["account_id"], "ingested_at", ascending=False)
+    wide = pivot_array(latest, sources, ["account_id", "trade_name", "status", "ingested_at"])
+    return pick_first(
+        wide, ["account_id"], [F.col(c).asc_nulls_first() for c in ("trade_name", "status", *sources)]
     )
-    return latest.select("account_id", "trade_name", "status", "ingested_at", *sources)
 
 
 def month_end_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's closing counters for every month: the month's latest instant, pooled."""
     sources = inputs.sources(spark, folder)
-    months = account_days(
-        inputs.snapshots(spark, folder), sources, opening=False, closing=True, period=month_start(F.col("date"))
-    )
-    return months.select(
-        "account_id",
-        F.col("date").alias("month"),
-        F.col("close_ts").alias("ingested_at"),
-        *[F.col(f"close_{s}").alias(s) for s in sources],
-    )
+    rows = by_account(inputs.snapshots(spark, folder), None, UTC).withColumn("month", month_start(F.col("date")))
+    latest = pick_first_tied(rows, ["account_id", "month"], "ingested_at", ascending=False)
+    return pivot_grouped(latest, ["account_id", "month", "ingested_at"], sources)
 
 
 def counter_change_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's opening values per source as intervals of unchanged value."""
     sources = inputs.sources(spark, folder)
     openings = account_openings(inputs.snapshots(spark, folder), sources)
-    long = to_long(openings, ["account_id", "date"], sources)
+    by_day = Window.partitionBy("account_id").orderBy("date")
+    account = Window.partitionBy("account_id")
+    days = openings.select(
+        "account_id", "date", *sources, F.lag(F.struct(*sources)).over(by_day).alias("prev"),
+        F.row_number().over(by_day).alias("nth"), F.lag("date").over(by_day).alias("prev_date"),
+        F.count("*").over(account).alias("all_days"), F.max("date").over(account).alias("last_date"),
+    )
+    # Only the days on which a source's value changes become rows of their own.
+    changed = [
+        F.when((F.col("nth") == 1) | ~F.col("prev")[s].eqNullSafe(F.col(s)),
+               F.struct(F.lit(s).alias("source"), F.col(s).alias("value")))
+        for s in sources
+    ]
+    starts = days.select(
+        "account_id", "date", "nth", "prev_date", "all_days", "last_date", F.inline(F.array_compact(F.array(*changed)))
+    )
     w = Window.partitionBy("account_id", "source").orderBy("date")
-    changed = F.coalesce(~F.lag("value").over(w).eqNullSafe(F.col("value")), F.lit(True))
-    starts = long.withColumn("changed", changed.cast("int")).withColumn(
-        "interval", F.sum("changed").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return starts.select(
+        "account_id", "source", F.col("date").alias("valid_from"),
+        F.coalesce(F.lead("prev_date").over(w), "last_date").alias("valid_to"),
+        (F.coalesce(F.lead("nth").over(w), F.col("all_days") + 1) - F.col("nth")).cast("int").alias("days"),
+        "value",
     )
-    return starts.groupBy("account_id", "source", "interval").agg(
-        F.min("date").alias("valid_from"),
-        F.max("date").alias("valid_to"),
-        F.count(F.lit(1)).cast("int").alias("days"),
-        F.first("value").alias("value"),
-    ).drop("interval")
 
 
 def general_forward_fill(spark: SparkSession, folder: str, end_date: date = END_DATE) -> DataFrame:
