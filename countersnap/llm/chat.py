@@ -1,14 +1,18 @@
 """Format conversations for training as windows of a token budget, losing no turn.
 
-The running sum of the turns' tokens cuts a conversation into spans of whole turns. A window
-holds the system turn, a limited stretch of the turns before its span as context, and the span
-itself. The loss mask covers the assistant turns of the span alone, so each assistant text is
-a target once, however often it is repeated as context.
+The running sum of the turns' tokens cuts a conversation into spans of whole turns, each as long
+as the budget allows. A window holds the system turn, a limited stretch of the turns before its
+span as context, and the span itself. The loss mask covers the assistant turns of the span alone,
+so each assistant text is a target once, however often it is repeated as context.
+
+Turns are counted as written, with role and control strings, so a window never passes its budget,
+but for one whose span is a single turn that does not fit beside the system turn. Every
+``TURNS_PER_BLOCK`` turns a span starts without context, which spreads very long conversations
+over many tasks.
 
 Roles and texts are written between control strings; the same strings inside a text get a
 backslash that reading takes away again. Null roles and texts count as empty, turns with equal
-numbers are ordered by role and text, and a null conversation id is one conversation. A turn
-longer than half the room of a window stays whole, and its window may pass the budget.
+numbers are ordered by role and text, and a null conversation id is one conversation.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,7 +28,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countersnap.llm.common import running_totals
+from countersnap.llm.common import written
 
 BUDGET = 2048
 HISTORY = 256
@@ -32,6 +37,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 START, END = "<|im_start|>", "<|im_end|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Long texts are counted in parts that end before a blank, where every word of SPLIT ends too.
+PART = re.compile(r".{20000}.*?(?<!\s)(?=[ \n])|.+", re.S)
+
 
 def escaped(text: Column) -> Column:
     """Every ``<|`` with a backslash between its characters (one more, if it has some)."""
@@ -53,67 +61,94 @@ def count_tokens(turns: DataFrame, text: str, out: str, folder: str | None = Non
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("turns", pat_str=SPLIT, mergeable_ranks=sent.value, special_tokens={})
         for batch in batches:
-            # Long runs without a break are counted in parts: the coder's time grows with their square.
             sizes = [
-                sum(len(coder.encode_ordinary(t[i : i + 20_000])) for i in range(0, len(t), 20_000))
-                for t in batch.column(at).to_pylist()
+                sum(len(coder.encode_ordinary(part)) for part in PART.findall(t)) for t in batch.column(at).to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64())], names=names)
 
     return turns.mapInArrow(count, turns.withColumn(out, F.lit(0).cast("long")).schema)
 
 
+_DEALT = "conv_id long, window long, nth long, turn long, role string, text string, tokens long, again boolean"
+
+
+def _deal(budget: int, history: int):
+    """Deal sorted turns to windows. Held between turns are only the last ones within ``history``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = None
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                conv, block, size, system = row["conv_id"], row["block"], row["tokens"], row["system_tokens"] or 0
+                if place != (conv, block):
+                    place, nth, span, full, new, recent = (conv, block), 0, 0, system, 0, []
+                    opened = False
+                # Room for the opening system turn is set aside in every window, also in its own.
+                opening = row["role"] == "system" and row["turn"] == row["system_turn"] and not opened
+                opened |= opening
+                added = 0 if opening else size
+                if new and full + added > budget:
+                    while recent and system + sum(t["tokens"] for t in recent) + added > budget:
+                        recent.pop(0)
+                    span, new, full = span + 1, 0, system + sum(t["tokens"] for t in recent)
+                    out += [t | {"window": (block << 32) + span, "again": True} for t in recent]
+                turn = {k: row[k] for k in ("conv_id", "turn", "role", "text", "tokens")} | {"nth": nth}
+                out.append(turn | {"window": (block << 32) + span, "again": False})
+                nth, new, full = nth + 1, new + 1, full + added
+                if row["role"] != "system":
+                    recent.append(turn)
+                    while recent and sum(t["tokens"] for t in recent) > history:
+                        recent.pop(0)
+            yield pa.RecordBatch.from_pylist(out, schema=_DEALT_SCHEMA)
+
+    return deal
+
+
+_DEALT_SCHEMA = pa.schema([
+    ("conv_id", pa.int64()), ("window", pa.int64()), ("nth", pa.int64()), ("turn", pa.int64()), ("role", pa.string()),
+    ("text", pa.string()), ("tokens", pa.int64()), ("again", pa.bool_()),
+])
+
+
 def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, vocabulary: str | None = None) -> DataFrame:
-    """One row per window: conv_id, window, text, targets (start and length, in characters, of
-    each assistant text that counts for the loss), context (how many of its first turns repeat
-    earlier ones) and tokens.
+    """One row per window: conv_id, window (a number that grows along the conversation), text,
+    targets (start and length, in characters, of each assistant text that counts for the loss),
+    context (how many of its first turns repeat earlier ones) and tokens.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored.
     """
+    role = F.regexp_replace(F.regexp_replace(escaped(F.col("role")), r"\\", r"\\\\"), "\n", r"\\n")
+    head, body = F.concat(F.lit(START), role, F.lit("\n")), escaped(F.col("text"))
+    shown = F.concat(head, body, F.lit(END + "\n"))
     rows = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    opening = F.min(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text"))
-    systems = (
-        rows.where("role = 'system'").groupBy("conv_id").agg(opening.alias("system"))
-        .select(F.col("conv_id").alias("s_id"), "system.role", "system.text")
-    )
-    systems = count_tokens(systems, "text", "tokens", vocabulary).select(
-        "s_id", F.struct("role", "text", "tokens").alias("system")
+        F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
+        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
-    rows = count_tokens(rows, "text", "tokens", vocabulary)
-    rows = rows.withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / TURNS_PER_BLOCK))
-    order = [F.col("turn"), F.col("role"), F.col("text")]
-    rows = rows.withColumn("one", F.lit(1))
-    placed = running_totals(rows, "conv_id", "block", order, {"before": "tokens", "nth": "one"})
-    placed = placed.join(systems, F.col("conv_id").eqNullSafe(F.col("s_id")), "left")
-    room = F.greatest(F.lit(budget - history) - F.coalesce("system.tokens", F.lit(0)), F.lit(2)) / 2
-    span = F.floor(F.col("before") / room)
-    place = lambda window, again: F.struct(window.alias("window"), F.lit(again).alias("again"))
-    repeated = F.col("before") >= (span + 1) * room - history
-    windows = F.when(repeated, F.array(place(span, False), place(span + 1, True))).otherwise(F.array(place(span, False)))
-    dealt = placed.select("conv_id", "nth", "role", "text", "tokens", F.inline(windows))
-
-    # The system turn opens every later window as well, unless it is there as context.
-    later = dealt.where(~F.col("again")).select("conv_id", "window").distinct().join(
-        systems, F.col("conv_id").eqNullSafe(F.col("s_id"))
+    rows = written(count_tokens(rows.withColumn("shown", shown), "shown", "tokens", vocabulary).drop("shown"), "turns")
+    systems = rows.where("role = 'system'").groupBy(F.col("conv_id").alias("s_id")).agg(
+        F.min(F.struct("turn", "role", "text", "tokens")).alias("system")
     )
-    opened = later.where("window > 0").select(
-        "conv_id", F.lit(-1).cast("long").alias("nth"), F.col("system.role").alias("role"),
-        F.col("system.text").alias("text"), F.col("system.tokens").alias("tokens"), "window", F.lit(True).alias("again"),
+    of_system = F.col("conv_id").eqNullSafe(F.col("s_id"))
+    sizes = systems.select("s_id", F.col("system.turn").alias("system_turn"), F.col("system.tokens").alias("system_tokens"))
+    placed = rows.join(sizes, of_system, "left").drop("s_id").withColumn("block", F.floor(F.col("turn") / TURNS_PER_BLOCK))
+    dealt = (
+        placed.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "turn", "role", "text")
+        .mapInArrow(_deal(budget, history), _DEALT)
     )
-    dealt = dealt.where(~(F.col("again") & (F.col("role") == "system"))).unionByName(opened)
 
-    role = F.regexp_replace(F.regexp_replace(escaped(F.col("role")), r"\\", r"\\\\"), "\n", r"\\n")
-    head, body = F.concat(F.lit(START), role, F.lit("\n")), escaped(F.col("text"))
+    # The system turn opens every window but the one that it belongs to.
+    own = F.min(F.when(~F.col("again") & (F.col("role") == "system"), F.col("turn"))).alias("own")
+    opened = dealt.groupBy("conv_id", "window").agg(own).join(systems, of_system).where(
+        "own is null or own > system.turn"
+    ).select("conv_id", "window", F.lit(-1).cast("long").alias("nth"), "system.*", F.lit(True).alias("again"))
+    dealt = dealt.unionByName(opened)
+
     turn = F.struct(
         (~F.col("again")).alias("new"), "nth", F.length(head).alias("head"), F.length(body).alias("length"),
-        F.concat(head, body, F.lit(END + "\n")).alias("text"), (~F.col("again") & (F.col("role") == "assistant")).alias("target"),
-        "tokens",
-    )
-    together = dealt.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(turn)).alias("turns")).where(
-        F.exists("turns", lambda t: t["new"])
+        shown.alias("text"), (~F.col("again") & (F.col("role") == "assistant")).alias("target"), "tokens",
     )
+    together = dealt.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, length: int>>").alias("found"))
 
     def add(s: Column, t: Column) -> Column:

@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from countersnap.llm import chat, decontamination, fingerprints, jaccard, language, mixing, prediction, pseudonyms, quality, warc
@@ -288,3 +289,28 @@ def test_chat_windows_return_every_turn_once(spark):
         assert digests[conv].turns_sha256 == hashlib.sha256(told.encode()).hexdigest()
         targets = "".join(text for role, text in here if role == "assistant")
         assert digests[conv].loss_sha256 == hashlib.sha256(targets.encode()).hexdigest()
+
+
+def test_chat_windows_keep_and_use_their_budget(spark):
+    """Short, empty and very long turns (made up for the test), counted again from the written text."""
+    rng = random.Random(6)
+    turns = [(1, i, ("user", "assistant")[i % 2], "") for i in range(2500)]
+    turns += [(2, 0, "system", "be kind")] + [(2, i, ("user", "assistant")[i % 2], _text(rng, rng.randint(0, 30))) for i in range(1, 300)]
+    turns += [(3, 0, "user", _text(rng, 20_000)), (3, 1, "assistant", "yes"), (3, 2, "user", "thanks")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.count_tokens(chat.format_windows(frame, budget=400, history=60), "text", "counted").collect()
+    assert all(r.tokens == r.counted for r in windows)
+    assert [len(r.targets) for r in windows if r.tokens > 400] == [0]  # the one long turn, alone
+    for conv in (1, 2):
+        sizes = [r.tokens for r in sorted((r for r in windows if r.conv_id == conv), key=lambda r: r.window)]
+        assert sum(sizes) > 0.8 * 400 * (len(sizes) - 3)
+    opened = [r.text.startswith("<|im_start|>system\nbe kind<|im_end|>") for r in windows if r.conv_id == 2]
+    assert len(opened) > 10 and all(opened)
+    assert sum(len(r.targets) for r in windows) == sum(role == "assistant" for _, _, role, _ in turns)
+
+
+def test_long_texts_are_counted_as_if_whole():
+    text = "word, it's  two\n\n three\t4 " * 3000
+    assert "".join(chat.PART.findall(text)) == text and len(chat.PART.findall(text)) > 3
+    words = lambda t: regex.findall(chat.SPLIT, t)
+    assert sum((words(part) for part in chat.PART.findall(text)), []) == words(text)
