@@ -81,7 +81,8 @@ def write_archives(
 
 def _candidates(keep: bool):
     """Read the header of each piece. The raw bytes are kept only where a record is not whole
-    or lies inside the span that an earlier one claims, unless ``keep`` asks for all."""
+    or may lie inside the span that an earlier one claims, unless ``keep`` asks for all. In a file
+    that is read in splits, a record of an earlier split may claim any piece."""
     end = END.encode()
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +118,7 @@ def _candidates(keep: bool):
                     "payload_bytes": int(fields.get("x-payload-length", "0")) if known else len(payload),
                     "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") if known
                     else hashlib.sha256(payload).hexdigest() if whole else None,
-                    "whole": whole, "raw": piece if keep or not whole or at < claimed else None,
+                    "whole": whole, "raw": piece if keep or row["split"] or not whole or at < claimed else None,
                 })
                 claimed = max(claimed, at + (reach or 0))
                 at += len(piece) + len(CUT)
@@ -169,6 +170,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     pieces = spark.read.option("lineSep", CUT).text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("part"),
+        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("split"),
         F.col("value").cast("binary").alias("value"),
     )
     found = written(pieces.mapInArrow(_candidates(payloads), CANDIDATE), "warc-records")
