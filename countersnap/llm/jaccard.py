@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countersnap.llm.common import numbers, sent_if_small, table, written
+from countersnap.llm.common import free_name, numbers, sent_if_small, table, written
 from countersnap.operators.components import linked_components
 
 GROUP_SETS = 64
@@ -297,11 +297,12 @@ def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     rows = linked.groupBy("doc_id", "text_hash").agg(F.min("class").alias("class"), F.count("*").alias("times"))
     order = Window.partitionBy("class").orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
     marked = rows.withColumn("nth", F.row_number().over(order)).where("nth > 1 or times > 1")
-    marked = written(marked.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), "nth"), "copies")
-    here = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text"))
+    id_, hash_, nth = (free_name(docs, name) for name in ("copy_id", "copy_text", "copy_nth"))
+    marked = written(marked.select(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_), F.col("nth").alias(nth)), "copies")
+    here = F.col(doc_id).cast("long").eqNullSafe(F.col(id_)) & (F.xxhash64(text) == F.col(hash_))
     single = docs.join(sent_if_small(marked), here, "left_anti")
-    again = docs.join(sent_if_small(marked.where("nth = 1")), here).drop("_id", "nth")
-    return single.unionByName(again.dropDuplicates([doc_id, "_text"]).drop("_text"))
+    again = docs.join(sent_if_small(marked.where(F.col(nth) == 1)), here).drop(id_, nth)
+    return single.unionByName(again.dropDuplicates([doc_id, hash_]).drop(hash_))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,8 @@ BLOCK_WORDS = 1024
 MAX_PASSES = 3
 ROWS_PER_BLOCK = 1000
 CELLS = 1024
+# Columns of the mixture besides those of the documents.
+ADDED = ("mix_source", "mix_row", "mix_size", "source_size", "target", "slot", "first_word", "words")
 
 
 def cyclic_weights(docs: DataFrame, source: str = "source", cycle: int = 3) -> DataFrame:
@@ -96,6 +98,7 @@ def mix(
     block_words: int = BLOCK_WORDS,
     source: str = "source",
     text: str = "text",
+    doc_id: str = "doc_id",
     cut: bool = True,
 ) -> DataFrame:
     """The mixture: one row for each piece of a document inside one block. Without ``cut``, a
@@ -109,22 +112,11 @@ def mix(
     schedule has no slot for follow at its end.
     """
     spark = docs.sparkSession
-    added = ["mix_source", "mix_size", "mix_order", "mix_part", "mix_one", "mix_start", "mix_row",
-             "source_size", "target", "quota", "pass", "start", "end", "block", "slot",
-             "first_word", "words"]
-    kept = [c for c in docs.columns if c.lower() not in added]
-    sized = docs.withColumns(
-        {
-            "mix_source": F.col(source),
-            "mix_size": F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"),
-        }
-    )
-    narrow = docs.select(
-        F.col(source).alias("mix_source"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("mix_size"),
-    )
+    kept = [c for c in docs.columns if c.lower() not in ADDED]
+    of_source = F.col(source).alias("mix_source")
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("mix_size")
     totals = written(
-        narrow.groupBy("mix_source").agg(F.sum("mix_size").alias("mix_size"), F.count("*").alias("rows")),
+        docs.select(of_source, size).groupBy("mix_source").agg(F.sum("mix_size").alias("mix_size"), F.count("*").alias("rows")),
         "source-sizes",
     )
     total = totals.agg(F.sum("mix_size"), F.max("rows")).first()
@@ -132,12 +124,13 @@ def mix(
     targets = source_targets(totals, weights.withColumnRenamed(source, "source"), max_passes)
 
     parts = most_rows // ROWS_PER_BLOCK + 1
-    ids = [c for c in docs.columns if c.lower().endswith("id")]
-    shuffled = sized.withColumns(
-        {"mix_order": F.xxhash64(*ids, text), "mix_one": F.lit(1)}
+    # The caller's columns travel in one, so that their names cannot clash with those used here.
+    shuffled = docs.select(
+        F.struct(*kept).alias("mix_doc"), of_source, size,
+        F.xxhash64(doc_id, text).alias("mix_order"), F.lit(1).alias("mix_one"),
     ).withColumn("mix_part", F.pmod("mix_order", F.lit(parts)))
     laid = running_totals(
-        shuffled.select(*kept, *added[:5]),
+        shuffled,
         "mix_source", "mix_part", [F.col("mix_order")],
         {"mix_start": "mix_size", "mix_row": "mix_one"},
     )
@@ -178,7 +171,7 @@ def mix(
     )
     slot = F.coalesce("mix_slot", F.col("block") + slots)
     return placed.select(
-        *kept, "mix_source", "mix_row", "mix_size", "source_size", "target",
+        *[F.col("mix_doc")[c].alias(c) for c in kept], "mix_source", "mix_row", "mix_size", "source_size", "target",
         slot.alias("slot"), "first_word", "words",
     )
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersnap.llm.common import let, table
+from countersnap.llm.common import free_name, let, table
 
 ROUNDS = 8
 
@@ -255,9 +255,9 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | Non
     private = F.when(F.col(text).rlike(PRIVATE), let(found, replaced)).otherwise(
         F.struct(F.col(text).alias("text"), F.lit(0).cast("long").alias("n"))
     )
-    out = docs.withColumn("_private", private)
-    columns = {text: F.col("_private.text")} | ({count: F.col("_private.n")} if count else {})
-    return out.withColumns(columns).drop("_private")
+    new = free_name(docs, "private")
+    columns = {text: F.col(new)["text"]} | ({count: F.col(new)["n"]} if count else {})
+    return docs.withColumn(new, private).withColumns(columns).drop(new)
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
