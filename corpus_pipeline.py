@@ -38,7 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources by weight: a row each time a document is taken, with its slot in the
     mixture and the number of its words that count."""
     mixed = mixing.mix(docs, mixing.cyclic_weights(docs), cut=False).where("words > 0")
-    return mixed.select(*docs.columns, "slot", "words")
+    kept = [c for c in docs.columns if c.lower() not in mixing.ADDED]
+    return mixed.select(*kept, "slot", "words")
 
 
 STAGES = [
