@@ -23,7 +23,7 @@ training texts every byte is equally likely. Repeated rows and ids are scored on
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,9 @@ MOST_GROUPS = 12
 FREQUENT_WORDS = 100_000
 FREQUENT_GRAMS = 1_000_000
 HELD_WORDS = 500_000
-PIECE = 1 << 20  # bytes whose contexts are held at a time
+SLOT_BITS = 21  # two slots for each of the frequent contexts
+PIECE = 1 << 20  # bytes whose contexts are counted at a time
+SCORED_PIECE = 1 << 18  # bytes that are scored at a time, with a number for every group
 END = 10  # ends a text, in the place of a word's first byte
 SYMBOLS = 257
 
@@ -75,7 +77,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word", "hash").agg(F.sum("n").alias("c"))
 
 
-def contexts(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def contexts(texts: list[bytes | None], piece: int = PIECE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For every byte of the texts, piece by piece: the context and the byte in one number, and
     the text's place in the list. Contexts begin with the text."""
     coded = [b" ".join([*(t or b"").lower().split(), bytes([END])]) for t in texts]
@@ -83,8 +85,8 @@ def contexts(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray
     ends = np.cumsum(size)
     starts = ends - size
     data = np.frombuffer(b"".join(coded), np.uint8)
-    for low in range(0, len(data), PIECE):
-        high, before = min(low + PIECE, len(data)), min(low, ORDER)
+    for low in range(0, len(data), piece):
+        high, before = min(low + piece, len(data)), min(low, ORDER)
         part = data[low - before : high].astype(np.uint64)
         key = part.copy()
         for back in range(1, ORDER + 1):
@@ -152,6 +154,30 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+
+def place_finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that finds the places of numbers in the sorted ``keys``; the last place stands
+    for all that are not there. Most are found by one look into a hash table, which a binary
+    search through a million keys is several times slower than."""
+    table = np.full(1 << SLOT_BITS, len(keys) - 1, np.int32)
+    table[_slot(keys)] = np.arange(len(keys))
+    # Keys whose slot another one took, and the last key, which ends the search.
+    others = np.flatnonzero(table[_slot(keys)] != np.arange(len(keys)))
+    others = np.union1d(others, [len(keys) - 1])
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        at = table[_slot(wanted)].astype(np.int64)
+        left = np.flatnonzero(keys[at] != wanted)
+        rest = others[np.searchsorted(keys[others], wanted[left])]
+        at[left] = np.where(keys[rest] == wanted[left], rest, len(keys) - 1)
+        return at
+
+    return find
+
+
 def byte_scores(levels: list[dict], key: np.ndarray) -> np.ndarray:
     """log10 probability of each byte in its context."""
     grams, back = np.unique(key, return_inverse=True)
@@ -255,7 +281,7 @@ def score(
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, base = known.value
         keys, values = sent.value
-        place = {w: i for i, w in enumerate(words)}
+        place, find = {w: i for i, w in enumerate(words)}, place_finder(keys)
         for batch in batches:
             texts = batch.column(2).to_pylist()
             size, found, rare = [], [], []
@@ -267,9 +293,8 @@ def score(
                 rare.append([(_hash(w), n) for w, n in Counter(tokens[i] for i in np.flatnonzero(at < 0)).items()])
             sums = np.zeros((len(texts), groups))
             missed, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for key, text in contexts(texts):
-                at = np.searchsorted(keys, key)
-                at[keys[at] != key] = len(keys) - 1
+            for key, text in contexts(texts, SCORED_PIECE):
+                at = find(key)
                 first = np.flatnonzero(np.diff(text, prepend=-1))
                 sums[text[first]] += np.add.reduceat(values[at], first)
                 miss = at == len(keys) - 1

@@ -314,3 +314,40 @@ def test_long_texts_are_counted_as_if_whole():
     assert "".join(chat.PART.findall(text)) == text and len(chat.PART.findall(text)) > 3
     words = lambda t: regex.findall(chat.SPLIT, t)
     assert sum((words(part) for part in chat.PART.findall(text)), []) == words(text)
+
+
+def test_frequent_contexts_are_found_by_hash():
+    rng = np.random.default_rng(1)
+    keys = np.append(np.unique(rng.integers(0, 1 << 48, 1_000_000, np.uint64)), np.uint64(2**64 - 1))
+    wanted = np.concatenate([rng.choice(keys, 200_000), rng.integers(0, 1 << 48, 200_000, np.uint64)])
+    at = np.searchsorted(keys, wanted)
+    at[keys[at] != wanted] = len(keys) - 1
+    assert (prediction.place_finder(keys)(wanted) == at).all()
+    assert (prediction.place_finder(keys[-1:])(wanted) == 0).all()
+
+
+def test_records_inside_payloads_stay_there_when_an_archive_is_read_in_splits(spark, tmp_path):
+    inner = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello"
+    pages = [(i, "u", f"{i}" + (inner + "z" * 90) * 8) for i in range(4)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"), compression="none")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        got = {r.page: r.payload_digest for r in warc.read_archives(spark, str(tmp_path / "w"), payloads=False).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {f"<urn:page:{i}>": hashlib.sha256(html.encode()).hexdigest() for i, _, html in pages}
+
+
+def test_columns_of_the_caller_never_clash(spark):
+    names = ["_id", "_private", "private", "copy_id", "start", "end", "block", "pass", "quota", "mix_order", "nth"]
+    data = [(i, f"text {i} of a.b{i}@mail.example.com and more words", "s") for i in range(6)] + [(7, "text 1 of a.b1@mail.example.com and more words", "s")]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string").withColumns(
+        {c: F.concat(F.lit(c), F.col("doc_id")) for c in names} | {"map_id": F.create_map(F.lit("a"), F.col("doc_id"))}
+    )
+    for out, rows in (
+        (pseudonyms.pseudonymize(docs, "key"), 7), (jaccard.drop_copies(docs), 6), (mixing.mix(docs, mixing.cyclic_weights(docs)), 7),
+    ):
+        assert out.columns[: len(docs.columns)] == docs.columns
+        got = out.collect()
+        assert len(got) == rows and all(r[c] == f"{c}{r.doc_id}" for r in got for c in names)
