@@ -34,8 +34,8 @@ CARD = (
 USUAL_CARD = r"^[ -]?(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})$"
 ANY_CARD = r"^(?:[ -]?\d){13,19}$"
 SECRET = (
-    r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"
-    r"|sk-[A-Za-z0-9]{20,64})(?![A-Za-z0-9])"
+    r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}"
+    r"|sk-[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9])"
 )
 PRIVATE = "|".join((EMAIL, DATE, SSN, IP, PHONE, CARD, SECRET))
 
@@ -235,7 +235,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(IP), _ip(value, key))
         .when(whole(PHONE), _phone(value, key))
         .when(whole(rf"{NUMBER}(?:[ -]{NUMBER})*+"), _cards(value, key))
-        .otherwise(F.substring(_drawn(value, key, "secret"), F.lit(1), F.length(value)))
+        .otherwise(let(F.length(value), lambda n: F.substring(
+            F.repeat(_drawn(value, key, "secret"), (n / 128).cast("int") + 1), F.lit(1), n)))
     )
 
 

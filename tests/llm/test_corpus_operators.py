@@ -351,3 +351,13 @@ def test_columns_of_the_caller_never_clash(spark):
         assert out.columns[: len(docs.columns)] == docs.columns
         got = out.collect()
         assert len(got) == rows and all(r[c] == f"{c}{r.doc_id}" for r in got for c in names)
+
+
+def test_long_secrets_are_replaced(spark):
+    # Made up for the test.
+    secrets = ["0123456789abcdef" * 20, "sk-live_" + "Ab1-" * 30 + "x", "AB" * 16]
+    data = [(i, f"key {s}, end") for i, s in enumerate(secrets)]
+    got = pseudonyms.pseudonymize(spark.createDataFrame(data, "doc_id long, text string"), "key").collect()
+    for r in got:
+        old = secrets[r.doc_id]
+        assert len(r.text) == len(old) + 9 and old[8:] not in r.text and re.fullmatch(r"key [0-9a-f]+, end", r.text)
