@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countersnap.plans import history, maintenance, report, timeline
-from countersnap.schema import SNAPSHOT_COLUMNS
+from countersnap.operators.published import reports_as_published
+from countersnap.plans import history, maintenance, report, runs, timeline
+from countersnap.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from countersnap.sinks import files, parts
 from countersnap.sinks.compaction import (
     add_new_files,
@@ -228,3 +230,25 @@ def test_schedule_gaps_in_madrid_days(spark, small):
     assert len(gaps) >= len(utc)
     for r in gaps:
         assert r["gap_start"] <= r["date"] and r["gap_days"] >= 1
+
+
+def test_reports_store_shared_rows_once(spark, tmp_path):
+    # Made-up history: one client, seen on the first of January only, and a report on each of nine days.
+    seen = datetime(2024, 1, 1, 6)
+    counters = [{"source": "invoicing_inbox_new", "count": 4}]
+    row = ("p", ("a", "alpha", None, None), "accepted", None, counters, None, seen, "k", seen)
+    snapshots = spark.createDataFrame([row], SNAPSHOT_SCHEMA)
+    asked = [(i, date(2024, 1, i), "UTC", False, datetime(2024, 1, i, 12)) for i in range(1, 10)]
+    columns = "run_id bigint, as_of date, zone string, null_to_zero boolean, requested_at timestamp"
+    root = str(tmp_path / "reports")
+
+    def publish_runs(rows):
+        reports = reports_as_published(snapshots, spark.createDataFrame(rows, columns), ["invoicing_inbox_new"])
+        runs.publish_reports(spark, reports, {r[1]: r[0] for r in rows}, root)
+
+    publish_runs(asked)
+    assert parts.read(spark, root).count() == 2  # the row itself, and its stand-in on the next day
+    publish_runs([(99, *asked[4][1:])])
+    shown = sorted((r["as_of"].day, r["run_id"], r["date"].day) for r in runs.published_reports(spark, root).collect())
+    expected = [(i, 99 if i == 5 else i, 1) for i in range(1, 10)] + [(2, 2, 2)]
+    assert shown == sorted(expected)
