@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countersnap.operators.selection import pick_first
+from countersnap.operators.selection import broadcast_if_small, pick_first
 from countersnap.schema import COUNTERS
 from countersnap.sinks import files
 from countersnap.sinks.publish import current_version, publish, stage
@@ -72,10 +72,15 @@ def merge_batches(spark: SparkSession, root: str, batches: DataFrame) -> str | N
     there was nothing new.
     """
     done = merged_keys(spark, root)
-    new_rows = batches.join(done, "landing_key", "left_anti")
-    new_keys = new_rows.select("landing_key").distinct()
+    # Looking up the files' keys first spares the rows a shuffle.
+    keys = batches.select("landing_key").distinct()
+    new_keys = keys.join(done, "landing_key", "left_anti")
     if new_keys.isEmpty():
         return None
+    repeated = keys.join(done, "landing_key", "left_semi")
+    new_rows = batches
+    if not repeated.isEmpty():
+        new_rows = batches.join(broadcast_if_small(repeated), "landing_key", "left_anti")
     stored = read_state(spark, root).withColumn("__stored", F.lit(0))
     incoming = state_rows(new_rows).withColumn("__stored", F.lit(1))
     winners = pick_first(

@@ -252,3 +252,18 @@ def test_reports_store_shared_rows_once(spark, tmp_path):
     shown = sorted((r["as_of"].day, r["run_id"], r["date"].day) for r in runs.published_reports(spark, root).collect())
     expected = [(i, 99 if i == 5 else i, 1) for i in range(1, 10)] + [(2, 2, 2)]
     assert shown == sorted(expected)
+
+
+def test_landing_runs_keep_files_whole_without_a_shuffle(spark):
+    # Made-up files of ten rows each, landing an hour apart; then one whose rows land first and last.
+    file = F.floor(F.col("id") / 10)
+    landed = F.timestamp_seconds(1_704_067_200 + 3600 * file)
+    rows = spark.range(300).select("id", file.cast("string").alias("landing_key"), landed.alias("landed_at"))
+    cut = maintenance.landing_runs(rows, 3)
+    assert [run.isEmpty() for run in cut] == [False] * 3
+    assert sorted(r["id"] for run in cut for r in run.collect()) == list(range(300))
+    assert all("Join" not in run._jdf.queryExecution().executedPlan().toString() for run in cut)
+    divided = rows.withColumn("landing_key", F.when(F.col("id").isin(0, 299), "divided").otherwise(F.col("landing_key")))
+    cut = maintenance.landing_runs(divided, 3)
+    assert [run.where("landing_key = 'divided'").count() for run in cut] == [0, 0, 2]
+    assert sorted(r["id"] for run in cut for r in run.collect()) == list(range(300))
