@@ -58,7 +58,8 @@ def archive_marks(snapshots: DataFrame, as_of: date, keep_days: int) -> DataFram
         .groupBy(key.alias("day_key"))
         .agg(F.min(instant()).alias("first_instant"))
     )
-    joined = snapshots.join(broadcast_if_small(first), F.when(old & trade_name().isNotNull(), key) == F.col("day_key"), "left")
+    # Only old rows with a name can match. The others keep their own keys, which spread them over all tasks.
+    joined = snapshots.join(broadcast_if_small(first), key == F.col("day_key"), "left")
     leaves = F.coalesce(old, F.lit(False)) & (F.col("first_instant").isNull() | (instant() > F.col("first_instant")))
     return joined.select(*[snapshots[c] for c in snapshots.columns], leaves.alias("leaves"))
 
