@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from countersnap.operators.report import opening_counters
 from countersnap.operators.snapshots import by_client
 from countersnap.schema import report_columns
+from countersnap.session import SMALL_READS, settings
 
 
 def table_schema(sources: Sequence[str]) -> T.StructType:
@@ -62,12 +63,13 @@ def refresh(
     rows = history.where(F.col("ingest_day").isin(partitions))
     clients = by_client(rows, None, "UTC").where(F.col("date").isin(wanted))
     opening = opening_counters(clients, sources).select(*report_columns(sources))
-    (
-        opening.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(table_root)
-    )
+    with settings(spark, SMALL_READS):
+        (
+            opening.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(table_root)
+        )
 
 
 def read_table(spark: SparkSession, table_root: str, sources: Sequence[str]) -> DataFrame:

@@ -267,3 +267,17 @@ def test_landing_runs_keep_files_whole_without_a_shuffle(spark):
     cut = maintenance.landing_runs(divided, 3)
     assert [run.where("landing_key = 'divided'").count() for run in cut] == [0, 0, 2]
     assert sorted(r["id"] for run in cut for r in run.collect()) == list(range(300))
+
+
+def test_partitioned_writes_leave_rows_where_they_are_read(spark, tmp_path):
+    # Made-up rows of one day, read by four tasks.
+    seen = F.lit(datetime(2024, 1, 1, 6)).alias("ingestion_ts")
+    names = [f.name for f in SNAPSHOT_SCHEMA if f.name != "ingestion_ts"]
+    rows = spark.range(0, 40, 1, 4).select(
+        seen, *[(F.col("id").cast("string") if c == "id" else F.lit(None).cast(SNAPSHOT_SCHEMA[c].dataType)).alias(c) for c in names]
+    )
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    maintenance.write_by_day(rows, str(tmp_path / "days"))
+    assert len(list((tmp_path / "days" / "ingest_day=2024-01-01").glob("part-*"))) == 4
+    assert bag(maintenance.read_by_day(spark, str(tmp_path / "days"))) == bag(rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
