@@ -42,10 +42,14 @@ def pivot_chosen(chosen: DataFrame, sources: Sequence[str]) -> DataFrame:
     return pivot_grouped(chosen, ["client", "date", "ingested_at"], sources)
 
 
+def opening_snapshots(clients: DataFrame) -> DataFrame:
+    """Earliest snapshot per ``(client, date)`` of a raw :func:`by_client` frame."""
+    return pick_first(clients, ["client", "date"], earliest_order("ingested_at", TIEBREAK))
+
+
 def opening_counters(clients: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Earliest snapshot per ``(client, date)`` of a raw :func:`by_client` frame, pivoted."""
-    first = pick_first(clients, ["client", "date"], earliest_order("ingested_at", TIEBREAK))
-    return pivot_chosen(first, sources)
+    return pivot_chosen(opening_snapshots(clients), sources)
 
 
 def closing_counters(clients: DataFrame, sources: Sequence[str]) -> DataFrame:

@@ -13,7 +13,9 @@ Outputs:
 * the aggregations add the rows that a micro-batch changed to a table of parts (see
   :mod:`countersnap.sinks.parts`); readers take the newest row of each key. A micro-batch therefore
   writes what it touched, not the whole result. No watermark is set: a late file updates the
-  old keys it belongs to instead of being dropped, at the price of keeping one state row per key.
+  old keys it belongs to instead of being dropped, at the price of keeping one state row per key;
+* the daily openings have a key for every client and day of the history, too many to keep as
+  state. Each micro-batch adds its own earliest snapshots, and readers take the earliest of all.
 """
 
 from __future__ import annotations
@@ -25,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countersnap.functions.counters import pivot_columns
+from countersnap.operators.report import opening_counters, opening_snapshots
 from countersnap.operators.selection import pick_first
 from countersnap.operators.snapshots import by_client
 from countersnap.schema import SNAPSHOT_SCHEMA, report_columns
+from countersnap.session import SMALL_READS, settings
 from countersnap.sinks import parts
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -84,13 +87,15 @@ def run(
         handle(batch, batch_id)
         completed[0] += 1
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(guarded)
         .option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream keeps the settings it was started with.
+    with settings(stream.sparkSession, SMALL_READS):
+        query = writer.start()
     try:
         query.awaitTermination()
     except StreamingQueryException as error:
@@ -102,28 +107,31 @@ def run(
 CHANGES = 32
 
 
-def change_writer(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def change_writer(root: str, keys: Sequence[str], **notes: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch handler that adds the batch's changed rows, one per key, to the table at ``root``.
 
-    A micro-batch that is run again replaces what its first try wrote.
+    A micro-batch that is run again replaces what its first try wrote. ``notes`` go to the table's list.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         numbered = batch.withColumn("change", F.lit(batch_id).cast("long"))
         before = [p for p in parts.listed(spark, root) if int(p["change"]) < batch_id]
-        notes = {"change": str(batch_id), "keys": ",".join(keys)}
-        parts.commit(spark, root, [*before, parts.write_part(numbered, root, **notes)])
+        noted = {"change": str(batch_id), "keys": ",".join(keys), **notes}
+        parts.commit(spark, root, [*before, parts.write_part(numbered, root, **noted)])
         if len(before) >= CHANGES:
-            parts.commit(spark, root, [parts.write_part(newest(spark, root), root, **notes)])
+            parts.commit(spark, root, [parts.write_part(newest(spark, root), root, **noted)])
 
     return handle
 
 
 def newest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest row of each key, with the number of the micro-batch that wrote it (``change``)."""
-    keys = parts.listed(spark, root)[0]["keys"].split(",")
-    return pick_first(parts.read(spark, root), keys, [F.col("change").desc()])
+    """The row of each key that counts, with the number of the micro-batch that wrote it (``change``):
+    the newest, or of snapshots the earliest."""
+    noted = parts.listed(spark, root)[0]
+    if "sources" in noted:
+        return opening_snapshots(parts.read(spark, root))
+    return pick_first(parts.read(spark, root), noted["keys"].split(","), [F.col("change").desc()])
 
 
 def ingest_stream(
@@ -201,15 +209,18 @@ def daily_opening_stream(
 ) -> None:
     """Each client's opening counters per day; a late earlier snapshot replaces the opening."""
     rows = by_client(file_stream(spark, source, SNAPSHOT_SCHEMA, files_per_batch), None, zone)
-    opening = rows.groupBy("client", "date").agg(
-        F.min(F.struct("ingested_at", "id", "counters")).alias("s")
-    )
-    chosen = opening.select("client", "date", "s.ingested_at", "s.counters")
-    wide = chosen.select("client", "ingested_at", "date", *pivot_columns(F.col("counters"), sources))
-    changed = wide.select(*report_columns(sources))
-    run(changed, change_writer(root, ["client", "date"]), checkpoint, "update", stop_after_batches)
+    write = change_writer(root, ["client", "date"], sources=",".join(sources))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write(opening_snapshots(batch), batch_id)
+
+    run(rows, handle, checkpoint, "append", stop_after_batches)
 
 
 def published(spark: SparkSession, root: str) -> DataFrame:
     """The result of a stream's micro-batches so far: one row per key."""
+    listed = parts.listed(spark, root)
+    if listed and "sources" in listed[0]:
+        sources = listed[0]["sources"].split(",")
+        return opening_counters(parts.read(spark, root), sources).select(*report_columns(sources))
     return newest(spark, root).drop("change")

@@ -281,3 +281,17 @@ def test_partitioned_writes_leave_rows_where_they_are_read(spark, tmp_path):
     assert len(list((tmp_path / "days" / "ingest_day=2024-01-01").glob("part-*"))) == 4
     assert bag(maintenance.read_by_day(spark, str(tmp_path / "days"))) == bag(rows)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_streamed_openings_keep_no_state(spark, tmp_path):
+    # Made-up history: a later snapshot of the day lands first, then an earlier one.
+    source, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for hour, count in ((9, 2), (6, 5)):
+        seen = datetime(2024, 1, 1, hour)
+        counters = [{"source": "invoicing_inbox_new", "count": count}]
+        row = ("p", ("a", "alpha", None, None), "accepted", None, counters, None, seen, "k", seen)
+        spark.createDataFrame([row], SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        jobs.daily_opening_stream(spark, source, out, checkpoint, ["invoicing_inbox_new"])
+    (opening,) = jobs.published(spark, out).collect()
+    assert (opening["client"], opening["ingested_at"].hour, opening["invoicing_inbox_new"]) == ("alpha", 6, 5)
+    assert not (tmp_path / "checkpoint" / "state").exists()
