@@ -15,6 +15,7 @@ from countersnap.operators.selection import broadcast_if_small
 from countersnap.plans import inputs
 from countersnap.schema import SNAPSHOT_COLUMNS
 from countersnap.session import run_folder
+from countersnap.sinks.partitioned import write_partitioned
 from countersnap.sources.tables import read_counter_sources
 
 QUARANTINE = "quarantine"
@@ -40,7 +41,7 @@ def split_quarantine(snapshots: DataFrame, out: str) -> tuple[str, str]:
         quarantine_reason().alias("reason"),
         *SNAPSHOT_COLUMNS,
     )
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    write_partitioned(tagged, out, "outcome", mode="overwrite")
     return f"{out}/outcome={CLEAN}", f"{out}/outcome={QUARANTINE}"
 
 
