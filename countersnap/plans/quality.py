@@ -14,7 +14,7 @@ from countersnap.functions.time import utc_date
 from countersnap.operators.selection import broadcast_if_small
 from countersnap.plans import inputs
 from countersnap.schema import SNAPSHOT_COLUMNS
-from countersnap.session import run_folder
+from countersnap.session import run_folder, shared_root
 from countersnap.sinks.partitioned import write_partitioned
 from countersnap.sources.tables import read_counter_sources
 
@@ -55,16 +55,35 @@ def invalid_snapshot_quarantine(spark: SparkSession, folder: str, out: str | Non
     return rows.select("reason", *SNAPSHOT_COLUMNS)
 
 
+# Digests take up eight bytes each, so this many can be sent to every task.
+FEW_DIGESTS = 5_000_000
+
+
+def split_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely occur once, and all that may occur more often.
+
+    Equal rows have equal digests. Only the digests are shuffled to find those that repeat; the rows
+    stay where they are read, unless a very large number of them repeat.
+    """
+    shared_root(rows.sparkSession)
+    digest = F.xxhash64(*[F.col(c) for c in rows.columns])
+    counted = rows.groupBy(digest.alias("row_digest")).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = broadcast_if_small(counted.where("copies > 1").select("row_digest").checkpoint(), FEW_DIGESTS)
+    same = digest == F.col("row_digest")
+    return rows.join(repeated, same, "left_anti"), rows.join(repeated, same, "left_semi")
+
+
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows landed more than once, identical in every column (nested values, nulls included)."""
-    snaps = inputs.snapshots(spark, folder)
+    _, snaps = split_repeated(inputs.snapshots(spark, folder))
     counted = snaps.groupBy(*snaps.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2).select("landing_key", "id", "ingestion_ts", "copies")
 
 
 def deduplicated_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history with exact duplicate rows collapsed to one copy; nothing else filtered."""
-    return inputs.snapshots(spark, folder).distinct()
+    once, repeated = split_repeated(inputs.snapshots(spark, folder))
+    return once.unionByName(repeated.distinct())
 
 
 def _named_elements() -> Column:

@@ -64,3 +64,18 @@ def test_sources_reported_before_introduction(spark, tmp_path):
     extra, missing = diff_bags(got, duck_rows(folder, sql_text("source_introduction_check")))
     assert not extra and not missing
     assert [(r[0], r[2], r[3]) for r in got] == [("new_one", 2, 1)]
+
+
+def test_repeated_rows_are_found_without_shuffling_the_others(spark, tmp_path):
+    folder = str(tmp_path)
+    write_tables(folder)
+    table = pq.read_table(f"{folder}/partner_snapshots.parquet")
+    pq.write_table(pa.concat_tables([table, table.slice(2), table.slice(4)]), f"{folder}/partner_snapshots.parquet")
+    history = quality.deduplicated_history(spark, folder)
+    extra, missing = diff_bags(rows_of(history.collect()), duck_rows(folder, sql_text("deduplicated_history")))
+    assert not extra and not missing and history.count() == 5
+    copies = {r["id"]: r["copies"] for r in quality.exact_duplicate_rows(spark, folder).collect()}
+    assert copies == {"p3": 2, "p4": 2, "p5": 3}
+    once, _ = quality.split_repeated(spark.read.parquet(f"{folder}/partner_snapshots.parquet"))
+    assert {r["id"] for r in once.collect()} == {"p1", "p2"}
+    assert "Exchange hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
