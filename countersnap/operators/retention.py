@@ -92,7 +92,8 @@ def erase_accounts(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     joined = responses.join(hits, "response_id", "left")
     listed = F.coalesce("listed", F.lit(False))
-    cut = F.udf(_without, "string", useArrow=True)(F.when(listed, F.col("body")), "places")
+    # Arrow would hand Python ten thousand bodies at once, and one body holds a whole response.
+    cut = F.udf(_without, "string", useArrow=False)(F.when(listed, F.col("body")), "places")
     body = F.when(F.col("places").isNull(), F.col("body")).when(listed, cut)
     return joined.select(
         *[body.alias(c) if c == "body" else F.col(c) for c in responses.columns],

@@ -140,3 +140,10 @@ def test_erasing_handles_cut_off_bodies(spark):
     got = {r["response_id"]: (r["body"], r["removed"]) for r in out.collect()}
     assert json.loads(got[1][0]) == {"partnerships": [{"clientAccount": {"id": "y"}, "n": 1.5}], "total": 2} and got[1][1] == 1
     assert {k: v for k, v in got.items() if k > 1} == {2: (None, 0), 3: (bodies[3], 0), 4: ("x", 0), 5: (None, 0), 6: (None, 0)}
+
+
+def test_erasing_hands_python_few_bodies_at_once(spark):
+    # Made-up response.
+    saved = spark.createDataFrame([(1, '{"partnerships": []}', 200)], "response_id long, body string, http_status int")
+    plan = erase_accounts(saved, spark.createDataFrame([("x",)], "account_id string"))._jdf.queryExecution().executedPlan()
+    assert "BatchEvalPython" in plan.toString() and "ArrowEvalPython" not in plan.toString()
