@@ -20,26 +20,35 @@ from countersnap.operators.snapshots import by_client
 
 
 def client_days(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Per ``(client, date)``: ``first`` and ``last`` structs of ``(ingested_at, id, counters)``.
+    """Per ``(client, date)``: ``first`` and ``last`` structs of ``(ingested_at, id, counters)``, and
+    the instants ``first_at`` and ``last_at`` alone.
 
     The earliest snapshot is the smallest struct and the latest the largest, so ties on
     the instant are broken by partnership id, then counter list, as in the daily report;
-    each struct is always one real snapshot.
+    each struct is always one real snapshot. Who needs no counters reads only the instants, which
+    spares the counter lists a sort and a shuffle.
     """
     rows = by_client(snapshots, None, zone)
     packed = F.struct("ingested_at", "id", "counters")
-    return rows.groupBy("client", "date").agg(F.min(packed).alias("first"), F.max(packed).alias("last"))
+    return rows.groupBy("client", "date").agg(
+        F.min(packed).alias("first"), F.max(packed).alias("last"),
+        F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"),
+    )
 
 
-def _pivot(chosen: DataFrame, sources: Sequence[str], carried: bool) -> DataFrame:
-    wide = pivot_grouped(chosen, ["client", "date", "ingested_at"], sources)
+def _pivot(days: DataFrame, which: str, sources: Sequence[str], carried: bool) -> DataFrame:
+    """The ``first`` or ``last`` snapshot of each day as a report row; without ``sources``, its key alone."""
+    if sources:
+        chosen = days.select("client", "date", f"{which}.ingested_at", f"{which}.counters")
+        wide = pivot_grouped(chosen, ["client", "date", "ingested_at"], sources)
+    else:
+        wide = days.select("client", "date", F.col(f"{which}_at").alias("ingested_at"))
     return wide.select("client", "date", "ingested_at", F.lit(carried).alias("carried"), *sources)
 
 
 def observed_rows(days: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The opening row of every client and observed day."""
-    chosen = days.select("client", "date", "first.ingested_at", "first.counters")
-    return _pivot(chosen, sources, carried=False)
+    return _pivot(days, "first", sources, carried=False)
 
 
 def carried_rows(days: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -48,8 +57,7 @@ def carried_rows(days: DataFrame, sources: Sequence[str]) -> DataFrame:
     gaps = days.withColumn("__next", nxt).where(
         F.col("__next").isNull() | (F.col("__next") > F.date_add("date", 1))
     )
-    chosen = gaps.select("client", F.date_add("date", 1).alias("date"), "last.ingested_at", "last.counters")
-    return _pivot(chosen, sources, carried=True)
+    return _pivot(gaps.withColumn("date", F.date_add("date", 1)), "last", sources, carried=True)
 
 
 def gap_filled(snapshots: DataFrame, sources: Sequence[str], zone: str = "UTC") -> DataFrame:
