@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from countersnap.plans import runs
+from countersnap.plans import models, runs
 
 
 def plan_of(df):
@@ -11,3 +11,7 @@ def plan_of(df):
 
 def test_run_summary_reads_no_counters(spark, small):
     assert "counters" not in plan_of(runs.report_run_summary(spark, small))
+
+
+def test_clusters_read_the_history_once(spark, small):
+    assert "FileScan" not in plan_of(models.backlog_profile_clusters(spark, small))
