@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from countersnap.plans import models, runs
+from countersnap.session import settings
+from countersnap.sinks.exports import read_csv, read_single_csv, write_csv
 
 
 def plan_of(df):
@@ -15,3 +20,19 @@ def test_run_summary_reads_no_counters(spark, small):
 
 def test_clusters_read_the_history_once(spark, small):
     assert "FileScan" not in plan_of(models.backlog_profile_clusters(spark, small))
+
+
+@pytest.mark.parametrize("breaks", [False, True])
+def test_single_csv_is_read_by_many_tasks(spark, tmp_path, breaks):
+    # Made-up names with everything that a CSV must quote.
+    names = ["a", "", None, " b ", 'say "x"', '"', "c,d"] + (["e\nf", '\n"\n\n', "g\r\nh", "\r", '"\n'] if breaks else [])
+    rows = [(names[i % len(names)], i, names[i // 7 % len(names)]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "name string, n long, other string").withColumn("at", F.timestamp_micros("n"))
+    path = write_csv(df.repartition(3).orderBy("n"), str(tmp_path / "table"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
+        assert read_csv(spark, path, df.schema).select(F.spark_partition_id()).distinct().count() == 1
+        back = read_single_csv(spark, path, df.schema)
+        assert back.columns == df.columns
+        assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == sorted(map(tuple, df.collect()), key=lambda r: r[1])
+        if not breaks:
+            assert back.select(F.spark_partition_id()).distinct().count() > 5
