@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countersnap.functions.time import zoned_date
 from countersnap.operators.counters import pivot_grouped
 from countersnap.operators.snapshots import by_client
 
@@ -64,3 +65,36 @@ def gap_filled(snapshots: DataFrame, sources: Sequence[str], zone: str = "UTC")
     """Every day's report rows at once: observed rows plus one-day carried rows."""
     days = client_days(snapshots, zone)
     return observed_rows(days, sources).unionByName(carried_rows(days, sources))
+
+
+def gap_filled_by_zone(snapshots: DataFrame, sources: Sequence[str], zones: Sequence[str]) -> DataFrame:
+    """The rows of :func:`gap_filled` for each of ``zones``, told apart by the column ``zone``.
+
+    A client's days in different zones mostly begin and end with the same snapshots. They are
+    therefore shuffled together, as one row per client and day. Each snapshot also marks the day before
+    its own as followed by another, which tells where a closing snapshot is carried over.
+    """
+    dates = {f"date_{i}": zoned_date(F.col("ingested_at"), zone) for i, zone in enumerate(zones)}
+    seen = by_client(snapshots).withColumns({"snapshot": F.struct("ingested_at", "id", "counters"), **dates})
+    day = F.explode(F.array_distinct(F.array(*dates)))
+    day_before = F.explode(F.array_distinct(F.array(*[F.date_sub(d, 1) for d in dates])))
+    nothing = F.lit(None).cast(seen.schema["snapshot"].dataType)
+    rows = seen.select("client", *dates, "snapshot", day.alias("day")).unionByName(
+        seen.select("client", *dates, nothing.alias("snapshot"), day_before.alias("day"))
+    )
+    aggs, shown = [], []
+    for zone, d in zip(zones, dates, strict=True):
+        here = F.when(F.col(d) == F.col("day"), F.col("snapshot"))
+        aggs += [
+            F.min(here).alias(f"first_{d}"), F.max(here).alias(f"last_{d}"),
+            F.max(F.col(d) == F.date_add("day", 1)).alias(f"followed_{d}"),
+        ]
+        for carried, snapshot in ((False, F.col(f"first_{d}")), (True, F.when(~F.col(f"followed_{d}"), F.col(f"last_{d}")))):
+            shown.append(F.struct(F.lit(zone).alias("zone"), F.lit(carried).alias("carried"), snapshot.alias("snapshot")))
+    found = rows.groupBy("client", "day").agg(*aggs).select("client", "day", F.explode(F.array(*shown)).alias("row"))
+    chosen = found.where("row.snapshot is not null").select(
+        "client", "day", "row.zone", "row.carried", "row.snapshot.ingested_at", "row.snapshot.counters"
+    )
+    wide = pivot_grouped(chosen, ["client", "day", "zone", "carried", "ingested_at"], sources)
+    date = F.date_add("day", F.col("carried").cast("int"))
+    return wide.select("zone", "client", date.alias("date"), "ingested_at", "carried", *sources)
